@@ -3,7 +3,9 @@
 Each ``sql/<job>.sql`` file is one DuckDB query over the stored tables
 (registered as views under their table names). ``{play_lines}`` inside a
 file stands for the shared common table expressions in
-``sql/_play_lines.sql`` (good lines, ratings within the split, hash buckets).
+``sql/_play_lines.sql`` (good lines, ratings within the split, hash buckets)
+and ``{content_rows}`` for those in ``sql/_content_rows.sql`` (clustered
+rows and the content-filling lookups).
 """
 
 from __future__ import annotations
@@ -15,8 +17,10 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 def reference_sql(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
-    if "{play_lines}" in text:
-        text = text.replace("{play_lines}", (SQL_DIR / "_play_lines.sql").read_text().strip())
+    for part in ("play_lines", "content_rows"):
+        token = "{" + part + "}"
+        if token in text:
+            text = text.replace(token, (SQL_DIR / f"_{part}.sql").read_text().strip())
     return text
 
 
