@@ -213,3 +213,14 @@ def hybrid_comparison(spark: SparkSession, folder: str) -> DataFrame:
         results.append(M.error_metrics(scored, "rating", "prediction", ("n", "rmse", "mae"))
                        .withColumn("method", F.lit(method)))
     return results[0].unionByName(results[1]).select("method", "n", "rmse", "mae")
+
+
+def als_fixed_start(spark: SparkSession, folder: str, rank: int = 4, reg_param: float = REG,
+                    sweeps: int = 5) -> DataFrame:
+    """ALS from md5-derived starting song factors for a fixed number of sweeps:
+    a factor model that is the same on every run and cluster."""
+    train = train_ratings(spark, folder).select("user_id", "item_id", "rating")
+    start = CF.start_factors(train.select("item_id").distinct(), "item_id", rank)
+    users, items = CF.als_sweeps(train, start, rank, reg_param, sweeps)
+    return (users.select(F.lit("user").alias("side"), "id", F.col("features").alias("factor"))
+            .unionByName(items.select(F.lit("item").alias("side"), "id", F.col("features").alias("factor"))))
