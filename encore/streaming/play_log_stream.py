@@ -43,6 +43,18 @@ PLAY_LOG_SCHEMA = T.StructType([
 
 PLAY_COLUMNS = ["file_name", "line_no", "split", "user_id", "item_id", "plays", "arrived_at"]
 
+# Stored tables are read with declared schemas: a batch may write no rows.
+PLAYS_TABLE = ("file_name string, line_no bigint, split string, user_id string, item_id string, "
+               "plays double, arrived_at timestamp, file_date date, batch_id int")
+QUARANTINE_TABLE = "file_name string, line_no bigint, line string, file_date date, batch_id int"
+IDS_TABLE = "id string, batch_id int"
+COUNTS_TABLE = "n_ratings bigint, n_users bigint, n_items bigint, batch_id int"
+MAXIMA_TABLE = "user_id string, max_plays double, n_lines bigint, batch_id int"
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
+
 
 def _write_batch(df: DataFrame, path: str, partitions: Sequence[str]) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -81,7 +93,7 @@ class RatingCounts(PlaysConsumer):
         path = f"{self.path}/{kind}"
         fresh = ids.distinct()
         if path_exists(spark, path):
-            stored = (spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+            stored = (_read(spark, path, IDS_TABLE).where(F.col("batch_id") < batch_id)
                       .select("id").join(fresh, "id", "left_semi"))
             fresh = fresh.join(stored, "id", "left_anti")
         fresh = fresh.withColumn("batch_id", F.lit(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -101,7 +113,7 @@ class RatingCounts(PlaysConsumer):
         _write_batch(counts, f"{self.path}/counts", ["batch_id"])
 
     def totals(self, spark: SparkSession) -> DataFrame:
-        counts = spark.read.parquet(f"{self.path}/counts")
+        counts = _read(spark, f"{self.path}/counts", COUNTS_TABLE)
         return counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
                             for c in ("n_ratings", "n_users", "n_items")])
 
@@ -124,7 +136,7 @@ class ListenerMaxima(PlaysConsumer):
         _write_batch(delta, self.path, ["batch_id"])
 
     def current(self, spark: SparkSession) -> DataFrame:
-        deltas = spark.read.parquet(self.path)
+        deltas = _read(spark, self.path, MAXIMA_TABLE)
         return deltas.groupBy("user_id").agg(
             F.greatest(F.max("max_plays"), F.lit(0.0)).alias("max_plays"),
             F.sum("n_lines").cast("long").alias("n_lines"))
@@ -156,7 +168,7 @@ class PlayLogIngest:
             days = [r[0] for r in good.select("file_date").distinct().collect()]
             new = good
             if days and path_exists(spark, self.plays_path):
-                stored = (spark.read.parquet(self.plays_path)
+                stored = (_read(spark, self.plays_path, PLAYS_TABLE)
                           .where(F.col("file_date").isin(days) & (F.col("batch_id") < batch_id))
                           .select("file_name", "line_no"))
                 new = good.join(stored, ["file_name", "line_no"], "left_anti")
@@ -168,7 +180,7 @@ class PlayLogIngest:
                                                             F.first("file_date").alias("file_date")))
                 bad_days = [r[0] for r in bad.select("file_date").distinct().collect()]
                 if bad_days and path_exists(spark, self.quarantine_path):
-                    seen = (spark.read.parquet(self.quarantine_path)
+                    seen = (_read(spark, self.quarantine_path, QUARANTINE_TABLE)
                             .where(F.col("file_date").isin(bad_days) & (F.col("batch_id") < batch_id))
                             .select("file_name", "line_no"))
                     bad = bad.join(seen, ["file_name", "line_no"], "left_anti")
@@ -183,7 +195,11 @@ class PlayLogIngest:
 
     def plays(self, spark: SparkSession) -> DataFrame:
         """The ingested plays, one row per (file_name, line_no)."""
-        return spark.read.parquet(self.plays_path).select(*PLAY_COLUMNS)
+        return _read(spark, self.plays_path, PLAYS_TABLE).select(*PLAY_COLUMNS)
+
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        """Bad lines, one row per (file_name, line_no)."""
+        return _read(spark, self.quarantine_path, QUARANTINE_TABLE).select("file_name", "line_no", "line")
 
 
 def run_stream(spark: SparkSession, landing: str, checkpoint: str, processor: PlayLogIngest,

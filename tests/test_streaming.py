@@ -60,7 +60,7 @@ def test_stream_equals_batch_ingest_and_resumes(spark):
     got = sorted(tuple(r) for r in ingest.plays(spark).collect())
     assert got == want
     assert len(got) == 5
-    assert spark.read.parquet(ingest.quarantine_path).count() == 1
+    assert ingest.quarantine(spark).count() == 1
     assert tuple(counts.totals(spark).first()) == (5, 3, 3)
     batch_max = {r["user_id"]: (r["max_plays"], r["n_lines"])
                  for r in R.user_max_plays(P.good_plays(whole)).collect()}
