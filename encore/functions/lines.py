@@ -19,7 +19,14 @@ TOKEN_PATTERN = r"[^ \t\n\x0B\f\r]+"
 BLANK_PATTERN = r"^[ \t\n\x0B\f\r]*$"
 # Optional sign, digits with an optional fraction (or a bare fraction), and
 # an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL = r"[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
+DECIMAL_PATTERN = "^" + DECIMAL + "$"
+# A whole good line in one pass: two fields, a decimal third field, anything
+# after white space. Possessive quantifiers keep long junk lines linear.
+_WS = r"[ \t\n\x0B\f\r]"
+_FIELD = r"[^ \t\n\x0B\f\r]"
+GOOD_LINE_PATTERN = (r"(?s)^" + _WS + "*+" + _FIELD + "++" + _WS + "++" + _FIELD + "++" + _WS + "++"
+                     + DECIMAL + "(?:" + _WS + ".*)?$")
 
 
 def tokens(line: Column) -> Column:
@@ -37,6 +44,11 @@ def is_decimal(text: Column) -> Column:
     return text.rlike(DECIMAL_PATTERN)
 
 
+def is_good_line(line: Column) -> Column:
+    """A good play line: at least three fields and a decimal third one (one regex pass)."""
+    return F.coalesce(line.rlike(GOOD_LINE_PATTERN), F.lit(False))
+
+
 def is_good_fields(fields: Column) -> Column:
     """A good play line has at least three fields and a decimal third one."""
     return (F.size(fields) >= 3) & F.coalesce(is_decimal(F.get(fields, 2)), F.lit(False))

@@ -31,15 +31,19 @@ def user_max_plays(plays: DataFrame, by: Sequence[str] = ("user_id",),
 
 
 def normalize_ratings(plays: DataFrame, by: Sequence[str] = ("user_id",),
-                      plays_col: str = "plays", rating_col: str = "rating") -> DataFrame:
+                      plays_col: str = "plays", rating_col: str = "rating",
+                      maxima_from: DataFrame | None = None) -> DataFrame:
     """Adds ``rating = 10 x plays / max(0, max plays per group)``; NULL when that is 0.
 
     ``by`` is the grouping: the listener, plus the split when train and test
     rows are normalised separately. Repeated pairs are not summed: one rating
-    per input row.
+    per input row. ``maxima_from`` may give the rows to take maxima from when
+    they are cheaper to reach than ``plays`` - e.g. the parsed lines before
+    de-duplication, since copies do not change a maximum.
     """
     by = list(by)
-    maxes = (plays.groupBy(*by)
+    source = plays if maxima_from is None else maxima_from
+    maxes = (source.groupBy(*by)
              .agg(F.greatest(F.max(plays_col), F.lit(0.0)).alias("__max_plays")))
     out = (plays.join(maxes, by, "inner")
            .withColumn(rating_col, F.try_divide(F.col(plays_col) * 10.0, F.col("__max_plays"))))

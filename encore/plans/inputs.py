@@ -31,8 +31,15 @@ def test_plays(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepared_ratings(spark: SparkSession, folder: str, prefix: str = P.TRAIN,
                      on_error: str = "drop") -> DataFrame:
-    """Plays of one split with rating = 10 x plays / max(0, listener max); NULL when 0."""
-    return normalize_ratings(plays(spark, folder, prefix, on_error))
+    """Plays of one split with rating = 10 x plays / max(0, listener max); NULL when 0.
+
+    The maxima come from the parsed rows before de-duplication (copies do not
+    change a maximum), so only one branch of the plan pays for the
+    de-duplicating shuffle.
+    """
+    log = tables.play_log(spark, folder)
+    return normalize_ratings(P.good_plays(log, prefix, on_error),
+                             maxima_from=P.parsed_rows(log, prefix, on_error))
 
 
 def rated(df: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ recorded twice. A line is identified by ``(file_name, line_no)``; every
 reader here keeps one copy of it.
 
 Parsing happens *before* the de-duplicating shuffle, so only the narrow typed
-columns of good lines cross the network, not the raw text.
+columns of good lines cross the network, not the raw text. Copies of a line
+are identical, so a hash ``distinct`` over the typed columns keeps one copy.
 """
 
 from __future__ import annotations
@@ -33,10 +34,12 @@ def in_split(play_log: DataFrame, prefix: str | None) -> DataFrame:
 
 
 def distinct_lines(play_log: DataFrame, prefix: str | None = None) -> DataFrame:
-    """One row per (file_name, line_no): file_name, line_no, line, unchanged."""
-    return (in_split(play_log, prefix)
-            .select("file_name", "line_no", "line")
-            .dropDuplicates(LINE_KEY))
+    """One row per (file_name, line_no): file_name, line_no, line, unchanged.
+
+    Copies of a line are identical, so a hash ``distinct`` over the three
+    columns keeps one of each.
+    """
+    return in_split(play_log, prefix).select("file_name", "line_no", "line").distinct()
 
 
 def with_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
@@ -55,17 +58,20 @@ def parse_lines(df: DataFrame, keep: list[str] | None = None, line_col: str = "l
     """
     if keep is None:
         keep = [c for c in df.columns if c != line_col]
-    parsed = with_fields(df, line_col)
+    good = L.is_good_line(F.col(line_col))
     if on_error == "fail":
-        parsed = parsed.withColumn(
-            "good", F.when(F.col("good"), F.lit(True)).otherwise(F.raise_error(
-                F.concat(F.lit("bad play line: "), F.coalesce(F.col(line_col), F.lit("NULL"))))))
+        good = F.when(good, F.lit(True)).otherwise(F.raise_error(
+            F.concat(F.lit("bad play line: "), F.coalesce(F.col(line_col), F.lit("NULL")))))
     elif on_error != "drop":
         raise ValueError("on_error must be 'drop' or 'fail'")
-    return (parsed.where("good")
+    # The line is checked with one regex; the fields are then extracted once.
+    # A good line always has three fields, so the ids are declared non-NULL:
+    # joins on them then infer no extra filter that would extract again.
+    parsed = df.where(good).withColumn("fields", L.tokens(F.col(line_col)))
+    return (parsed
             .select(*keep,
-                    L.field(F.col("fields"), 0).alias("user_id"),
-                    L.field(F.col("fields"), 1).alias("item_id"),
+                    F.coalesce(L.field(F.col("fields"), 0), F.lit("")).alias("user_id"),
+                    F.coalesce(L.field(F.col("fields"), 1), F.lit("")).alias("item_id"),
                     L.plays_value(F.col("fields")).alias("plays")))
 
 
@@ -75,14 +81,21 @@ def good_plays(play_log: DataFrame, prefix: str | None = None, on_error: str = "
 
     Columns: file_name, line_no, [split,] user_id, item_id, plays.
     """
-    rows = in_split(play_log, prefix).select("file_name", "line_no", "line")
-    plays = parse_lines(rows, keep=LINE_KEY, on_error=on_error).dropDuplicates(LINE_KEY)
+    plays = parsed_rows(play_log, prefix, on_error).distinct()
     if with_split:
         plays = plays.withColumn("split", L.split_of(F.col("file_name")))
         plays = plays.select("file_name", "line_no", "split", "user_id", "item_id", "plays")
     return plays
 
 
+def parsed_rows(play_log: DataFrame, prefix: str | None = None, on_error: str = "drop") -> DataFrame:
+    """Typed plays of every good row, copies included: file_name, line_no,
+    user_id, item_id, plays. Enough for aggregates that copies do not change
+    (maxima, distinct ids), which then skip the de-duplicating shuffle."""
+    rows = in_split(play_log, prefix).select("file_name", "line_no", "line")
+    return parse_lines(rows, keep=LINE_KEY, on_error=on_error)
+
+
 def first_arrivals(play_log: DataFrame, prefix: str | None = None) -> DataFrame:
     """Each file's earliest delivery: file_name, arrived_at (one row per file)."""
     return (in_split(play_log, prefix).groupBy("file_name")
