@@ -1,14 +1,13 @@
 """Keep a stored ratings table current as play-file deliveries land.
 
-The store holds the ratings (one row per training line), each listener's
-maximum, and the arrival days already applied, all partitioned so a batch
-touches only what it changes:
-
-* ratings and maxima are partitioned by a hash bucket of the listener; a
-  batch reads and rewrites only the buckets of listeners with new lines;
-* within those buckets, listeners whose maximum changed are re-rated, the
-  others keep their stored rows, and the new lines are rated with the
-  listener's current maximum;
+The store holds the ratings (one row per training line) and the arrival days
+already applied, partitioned so a batch touches only what it changes:
+
+* ratings are partitioned by a hash bucket of the listener; a batch reads
+  and rewrites only the buckets of listeners with new lines;
+* a listener's maximum can only change when they have new lines, so exactly
+  those listeners are re-rated from all their rows; every other listener's
+  rows are carried over as stored;
 * new bucket contents are written to a staging folder first and then
   swapped in with dynamic partition overwrite, so no job overwrites what it
   is reading;
@@ -19,6 +18,8 @@ touches only what it changes:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +36,10 @@ def _bucket(col: str, buckets: int):
 
 
 class RatingsStore:
-    def __init__(self, path: str, buckets: int = 64):
+    def __init__(self, path: str, buckets: int = 16):
         self.path = path
         self.buckets = buckets
         self.ratings_path = f"{path}/ratings"
-        self.maxima_path = f"{path}/maxima"
         self.progress_path = f"{path}/applied_days"
 
     def applied_days(self, spark: SparkSession) -> set:
@@ -81,38 +81,33 @@ class RatingsStore:
         cols = RATING_COLUMNS + ["user_bucket"]
         if path_exists(spark, self.ratings_path):
             stored = spark.read.parquet(self.ratings_path).where(F.col("user_bucket").isin(touched))
-            old_max = (spark.read.parquet(self.maxima_path).where(F.col("user_bucket").isin(touched))
-                       .select("user_id", F.col("max_plays").alias("old_max")))
         else:
             stored = spark.createDataFrame([], "file_name string, line_no bigint, user_id string, "
                                                "item_id string, plays double, rating double, user_bucket int")
-            old_max = spark.createDataFrame([], "user_id string, old_max double")
         new_lines = lines.join(stored.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-        plays = stored.select("file_name", "line_no", "user_id", "item_id", "plays", "user_bucket") \
-            .unionByName(new_lines.select("file_name", "line_no", "user_id", "item_id", "plays", "user_bucket"))
-        maxima = (plays.groupBy("user_bucket", "user_id")
-                  .agg(F.greatest(F.max("plays"), F.lit(0.0)).alias("max_plays")))
-        changed = (maxima.join(old_max, "user_id", "left")
-                   .where(F.col("old_max").isNull() | (F.col("old_max") != F.col("max_plays")))
-                   .select("user_id", F.lit(True).alias("__changed")))
-        kept = (stored.join(changed, "user_id", "left_anti").select(*cols))
-        rerated = (stored.join(changed, "user_id", "left_semi").select(*cols[:5], "user_bucket")
-                   .unionByName(new_lines.select("file_name", "line_no", "user_id", "item_id", "plays",
-                                                 "user_bucket"))
-                   .join(maxima.select("user_id", "max_plays"), "user_id")
-                   .withColumn("rating", F.try_divide(F.col("plays") * 10.0, F.col("max_plays")))
+        # Only listeners with new lines can have a new maximum: they are re-rated
+        # from all their rows; every other listener's rows are kept as stored.
+        changed = new_lines.select("user_id").distinct()
+        kept = stored.join(changed, "user_id", "left_anti").select(*cols)
+        plays = (stored.join(changed, "user_id", "left_semi").select(*cols[:5], "user_bucket")
+                 .unionByName(new_lines.select(*cols[:5], "user_bucket")))
+        maxima = plays.groupBy("user_id").agg(F.greatest(F.max("plays"), F.lit(0.0)).alias("__max"))
+        rerated = (plays.join(maxima, "user_id")
+                   .withColumn("rating", F.try_divide(F.col("plays") * 10.0, F.col("__max")))
                    .select(*cols))
-        batch = f"{self.path}/staging/{label}"
-        # Both new tables are staged from the old files before either is swapped in.
-        self._stage(kept.unionByName(rerated), f"{batch}/ratings")
-        self._stage(maxima, f"{batch}/maxima")
-        self._swap_in(spark, f"{batch}/ratings", self.ratings_path)
-        self._swap_in(spark, f"{batch}/maxima", self.maxima_path)
+        staging = f"{self.path}/staging/{label}"
+        self._stage(kept.unionByName(rerated), staging)
+        self._swap_in(spark, staging, self.ratings_path)
+
+
+def utc_day(ts: str):
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
 
 
 def arrival_days(play_log: DataFrame) -> list:
     """Distinct UTC arrival days of training deliveries, oldest first (one per calendar day)."""
-    days = (P.in_split(play_log, P.TRAIN).select(F.to_date("arrived_at").alias("day"))
+    days = (P.in_split(play_log, P.TRAIN).select(utc_day("arrived_at").alias("day"))
             .distinct().orderBy("day").collect())
     return [r[0] for r in days]
 
@@ -125,7 +120,11 @@ def refresh(spark: SparkSession, play_log: DataFrame, store: RatingsStore, batch
     todo = [d for d in arrival_days(play_log) if d not in done and (until is None or d <= until)]
     for start in range(0, len(todo), batch_days):
         days = todo[start:start + batch_days]
-        rows = play_log.where(F.to_date("arrived_at").isin(days))
+        # A range on the arrival time itself reaches the Parquet scan, so row
+        # groups outside it are skipped. Re-applying a day is harmless.
+        first = dt.datetime.combine(days[0], dt.time(), tzinfo=dt.timezone.utc)
+        after = dt.datetime.combine(days[-1], dt.time(), tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+        rows = play_log.where((F.col("arrived_at") >= F.lit(first)) & (F.col("arrived_at") < F.lit(after)))
         store.apply(rows, days)
 
 
