@@ -25,11 +25,12 @@ DEFAULT_BUCKETS = 256
 
 
 def ids_by_kind(df: DataFrame, kinds: dict[str, str]) -> DataFrame:
-    """Distinct (kind, id) rows, e.g. ``{'user': 'user_id', 'item': 'item_id'}``."""
-    parts = [df.select(F.lit(kind).alias("kind"), F.col(col).alias("id")) for kind, col in kinds.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """Distinct (kind, id) rows, e.g. ``{'user': 'user_id', 'item': 'item_id'}``.
+
+    One pass over ``df``: each row yields one (kind, id) per kind.
+    """
+    pairs = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(col).alias("id")) for kind, col in kinds.items()])
+    out = df.select(F.inline(pairs))
     return out.where(F.col("id").isNotNull()).distinct()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import lines as L
+from ..sources import play_log as P
 from ..session import work_dir
 
 
@@ -17,8 +18,8 @@ def validate_play_files(play_log: DataFrame) -> DataFrame:
     Lines are counted once per (file_name, line_no); a blank line is empty or
     ASCII white space only; a good line parses as a play; the rest are bad.
     """
-    lines = (play_log.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
-             .withColumn("__good", L.is_good_fields(L.tokens(F.col("line"))))
+    lines = (P.distinct_lines(play_log)
+             .withColumn("__good", L.is_good_line(F.col("line")))
              .withColumn("__blank", L.is_blank(F.col("line"))))
     per_file = lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),

@@ -10,6 +10,7 @@ of scoring.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,9 +52,18 @@ def encoded(df: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def fit_on(ratings: DataFrame, work: str, rank: int = RANK, reg: float = REG, iters: int = ITERS,
            seed: int = SEED):
-    """(model, dictionary) fitted on ``ratings``; the dictionary is saved under ``work``."""
-    dictionary = dictionary_for(ratings, f"{work}/dictionary")
-    model = CF.fit_als(encoded(ratings, dictionary), rank, reg, iters, seed)
+    """(model, dictionary) fitted on ``ratings``; the dictionary is saved under ``work``.
+
+    The ratings are persisted while the dictionary is built and the model
+    fitted (both read them); the model's factors and the saved dictionary do
+    not depend on them afterwards.
+    """
+    ratings = ratings.select("user_id", "item_id", "rating").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        dictionary = dictionary_for(ratings, f"{work}/dictionary")
+        model = CF.fit_als(encoded(ratings, dictionary), rank, reg, iters, seed)
+    finally:
+        ratings.unpersist()
     return model, dictionary
 
 
@@ -105,12 +115,16 @@ def grid_rows(spark: SparkSession, folder: str) -> list[dict]:
 
 def tune(spark: SparkSession, folder: str, work: str):
     """Grid search on the training split: (scores, best model, dictionary, train part)."""
-    rated = S.with_bucket(train_ratings(spark, folder))
+    rated = (S.with_bucket(train_ratings(spark, folder)).select("user_id", "item_id", "rating", "bucket")
+             .persist(StorageLevel.MEMORY_AND_DISK))
     fit_part = rated.where(F.col("bucket") >= 10)
     dictionary = dictionary_for(rated, f"{work}/dictionary")
     train = encoded(fit_part, dictionary)
     validation = encoded(rated.where(F.col("bucket") < 10), dictionary)
-    scores, models = CF.grid_search(train, validation, grid_rows(spark, folder), SEED)
+    try:
+        scores, models = CF.grid_search(train, validation, grid_rows(spark, folder), SEED)
+    finally:
+        rated.unpersist()
     best = next(iter(models.values())) if models else None
     return scores, best, dictionary, fit_part
 

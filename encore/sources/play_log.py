@@ -33,6 +33,20 @@ def in_split(play_log: DataFrame, prefix: str | None) -> DataFrame:
     return play_log.where(F.col("file_name").startswith(prefix))
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before CPU-heavy parsing when the scan
+    yields fewer partitions than there are cores.
+
+    A large log arrives in many splits and is left alone; a small one stored
+    as a single row group would otherwise be parsed by one task. The
+    round-robin shuffle this adds is only taken when the input is small.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def distinct_lines(play_log: DataFrame, prefix: str | None = None) -> DataFrame:
     """One row per (file_name, line_no): file_name, line_no, line, unchanged.
 
@@ -65,9 +79,13 @@ def parse_lines(df: DataFrame, keep: list[str] | None = None, line_col: str = "l
     elif on_error != "drop":
         raise ValueError("on_error must be 'drop' or 'fail'")
     # The line is checked with one regex; the fields are then extracted once.
+    # Good rows are kept by exploding a one-element array (none for a bad
+    # line) rather than by a filter: the optimizer moves filters below a
+    # repartition, and this check must run after the spread, on every core.
     # A good line always has three fields, so the ids are declared non-NULL:
     # joins on them then infer no extra filter that would extract again.
-    parsed = df.where(good).withColumn("fields", L.tokens(F.col(line_col)))
+    kept = df.withColumn("__good", F.explode(F.when(good, F.array(F.lit(True)))))
+    parsed = kept.withColumn("fields", L.tokens(F.col(line_col)))
     return (parsed
             .select(*keep,
                     F.coalesce(L.field(F.col("fields"), 0), F.lit("")).alias("user_id"),
@@ -92,7 +110,7 @@ def parsed_rows(play_log: DataFrame, prefix: str | None = None, on_error: str =
     """Typed plays of every good row, copies included: file_name, line_no,
     user_id, item_id, plays. Enough for aggregates that copies do not change
     (maxima, distinct ids), which then skip the de-duplicating shuffle."""
-    rows = in_split(play_log, prefix).select("file_name", "line_no", "line")
+    rows = spread_for_parsing(in_split(play_log, prefix).select("file_name", "line_no", "line"))
     return parse_lines(rows, keep=LINE_KEY, on_error=on_error)
 
 
