@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -262,3 +263,27 @@ def test_dense_distance_metrics_named(spark):
     r = spark.range(1).select(D.cityblock(a, b).alias("c"), D.chebyshev(a, b).alias("m"),
                               D.braycurtis(a, b).alias("b"), D.sqeuclidean(a, b).alias("q")).first()
     assert (r["c"], r["m"], r["b"], r["q"]) == (3.0, 2.0, 3.0 / 7.0, 5.0)
+
+
+def test_pairwise_accepts_a_vectorised_python_metric(spark):
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("double")
+    def manhattan(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([float(sum(abs(x - y) for x, y in zip(u, v))) for u, v in zip(a, b)])
+
+    v = spark.createDataFrame([("a", 1.0, 2.0), ("b", 4.0, 0.0)], "song_id string, h double, f double")
+    out = {(r["item_a"], r["item_b"]): r["d"] for r in
+           SIM.pairwise(v, {"d": D.on_arrays(manhattan)}, ["h", "f"]).collect()}
+    assert out == {("a", "a"): 0.0, ("a", "b"): 5.0, ("b", "a"): 5.0, ("b", "b"): 0.0}
+
+
+def test_id_map_reader_keeps_file_order(spark, tmp_path):
+    from encore.sources import text
+    path = tmp_path / "map"
+    path.mkdir()
+    (path / "part-0.tsv").write_text("S1\tT2\nS1\tT1\nS2\tT3\n")
+    rows = text.read_id_map(spark, str(path)).orderBy("line_no").collect()
+    assert [(r["song_id"], r["track_id"]) for r in rows] == [("S1", "T2"), ("S1", "T1"), ("S2", "T3")]
+    first = I.first_match(text.read_id_map(spark, str(path)), "song_id", "track_id")
+    assert sorted(map(tuple, first.collect())) == [("S1", "T2"), ("S2", "T3")]
