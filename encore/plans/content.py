@@ -3,7 +3,7 @@ each listener's own plays of the same song or cluster, and its evaluation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import content as C
@@ -164,3 +164,22 @@ def content_filter_test_metrics(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, inputs.rated(inputs.prepared_ratings(spark, folder, prefix="test/")))
     scored = _score_filled(test, train)
     return M.error_metrics(scored, "actual", "rating", ("n", "rmse", "mae", "magnitude_mae"))
+
+
+def top_songs_per_cluster(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` songs of each stored cluster with the most distinct training
+    listeners (then most play lines, then song id), to label clusters.
+
+    Listeners and lines are counted per song before the songs meet their
+    clusters, so a hit song is one row per cluster, not one per play.
+    """
+    members = (inputs.clusters(spark, folder).where(F.col("cluster").isNotNull())
+               .select("song_id", "cluster").distinct())
+    per_song = (inputs.train_plays(spark, folder).groupBy("item_id")
+                .agg(F.count_distinct("user_id").alias("n_users"), F.count(F.lit(1)).alias("n_lines")))
+    joined = per_song.join(members, per_song["item_id"] == members["song_id"])
+    order = Window.partitionBy("cluster").orderBy(F.col("n_users").desc(), F.col("n_lines").desc(),
+                                                  F.col("item_id"))
+    return (joined.withColumn("rank", F.row_number().over(order).cast("int"))
+            .where(F.col("rank") <= k)
+            .select("cluster", "rank", "item_id", "n_users", "n_lines"))
