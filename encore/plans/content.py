@@ -183,3 +183,22 @@ def top_songs_per_cluster(spark: SparkSession, folder: str, k: int = 10) -> Data
     return (joined.withColumn("rank", F.row_number().over(order).cast("int"))
             .where(F.col("rank") <= k)
             .select("cluster", "rank", "item_id", "n_users", "n_lines"))
+
+
+def listener_taste_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listener's play lines, total plays and share of plays per stored
+    cluster, to explain what content filling draws on.
+
+    Plays are summed per listener and cluster first; the per-listener totals
+    are then an aggregate of those few rows (at most one per cluster), so a
+    heavy listener is no larger a group than any other. The share is NULL
+    when the listener's total is 0.
+    """
+    plays = (inputs.with_clusters(spark, folder, inputs.train_plays(spark, folder))
+             .where(F.col("cluster").isNotNull()))
+    per = plays.groupBy("user_id", "cluster").agg(F.count(F.lit(1)).alias("n_lines"),
+                                                  F.sum("plays").alias("total_plays"))
+    totals = per.groupBy("user_id").agg(F.sum("total_plays").alias("__user_total"))
+    return (per.join(totals, "user_id")
+            .withColumn("share", F.try_divide(F.col("total_plays"), F.col("__user_total")))
+            .select("user_id", "cluster", "n_lines", "total_plays", "share"))
