@@ -238,3 +238,32 @@ def als_fixed_start(spark: SparkSession, folder: str, rank: int = 4, reg_param:
     users, items = CF.als_sweeps(train, start, rank, reg_param, sweeps)
     return (users.select(F.lit("user").alias("side"), "id", F.col("features").alias("factor"))
             .unionByName(items.select(F.lit("item").alias("side"), "id", F.col("features").alias("factor"))))
+
+
+def recommendation_coverage(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """How much of the catalogue the top-``k`` ALS recommendations reach: one
+    row of listeners served, distinct songs and stored clusters recommended,
+    and their shares of the catalogue - a measure of popularity bias."""
+    recs = recommend_top_songs(spark, folder, k)
+    catalogue = tables.song_meta(spark, folder).select(F.col("song_id").alias("item_id")).distinct()
+    clusters = (inputs.clusters(spark, folder).where(F.col("cluster").isNotNull())
+                .select(F.col("song_id").alias("item_id"), "cluster").distinct())
+    recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        served = recs.agg(F.count_distinct("user_id").alias("listeners"),
+                          F.count_distinct("item_id").alias("songs")).first()
+        songs = recs.select("item_id").distinct()
+        known = songs.join(catalogue, "item_id", "left_semi").count()
+        reached = songs.join(clusters, "item_id").agg(F.count_distinct("cluster")).first()[0]
+    finally:
+        recs.unpersist()
+    n_catalogue = catalogue.count()
+    n_clusters = clusters.agg(F.count_distinct("cluster")).first()[0]
+    # A report of a few counts: each is one number, assembled into one row.
+    row = (served["listeners"], served["songs"], known, n_catalogue,
+           known / n_catalogue if n_catalogue else None, reached, n_clusters,
+           reached / n_clusters if n_clusters else None)
+    return spark.createDataFrame([row], "n_listeners bigint, n_songs bigint, "
+                                        "n_catalogue_songs_recommended bigint, catalogue_songs bigint, "
+                                        "song_coverage double, n_clusters bigint, stored_clusters bigint, "
+                                        "cluster_coverage double")

@@ -162,3 +162,12 @@ def test_custom_metric_symmetric(spark, small_dir, metric):
                                & (F.col("x.item_b") == F.col("y.item_a")))
            .where(F.abs(F.col("x.distance") - F.col("y.distance")) > 1e-12).count())
     assert bad == 0
+
+
+def test_recommendation_coverage_counts_agree(spark, small_dir):
+    cov = collaborative.recommendation_coverage(spark, small_dir).first()
+    recs = collaborative.recommend_top_songs(spark, small_dir)
+    assert cov["n_listeners"] == recs.select("user_id").distinct().count()
+    assert cov["n_songs"] == recs.select("item_id").distinct().count()
+    assert 0 <= cov["n_catalogue_songs_recommended"] <= cov["n_songs"]
+    assert 0.0 <= cov["song_coverage"] <= 1.0 and 0.0 <= cov["cluster_coverage"] <= 1.0
