@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
-from . import byte_bpe, packing, token_counts, token_files
+from . import byte_bpe, packing, secret_scan, set_join, token_counts, token_files
 from .texts import tokenizer_file
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -24,6 +24,24 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def secret_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: how many the patterns find, a digest of those, and all spans."""
+    docs = documents(spark, folder)
+    network = secret_scan.train_network(*secret_scan.labelled_findings(docs))
+    found = secret_scan.find_secrets(docs, network)
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "learned")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
+
+
 def token_count_report(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
     counts = token_counts.count_tokens(documents(spark, folder), tokenizer_file(BYTE_BPE))
@@ -52,3 +70,8 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "file", "first", F.expr("length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
     return records.join(token_files.file_starts(spark, target), "file").select(
         "doc_id", (F.col("file_start") + F.col("first")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the lowest document id among its near copies."""
+    return set_join.similar_documents(documents(spark, folder))
