@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
-from . import byte_bpe, packing, secret_scan, set_join, token_counts, token_files
+from . import byte_bpe, packing, secret_scan, set_join, token_counts, token_files, vector_dedup
 from .texts import tokenizer_file
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -75,3 +75,9 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the lowest document id among its near copies."""
     return set_join.similar_documents(documents(spark, folder))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its number of near copies, their lowest id, and whether it is the one to keep."""
+    linked = vector_dedup.near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
