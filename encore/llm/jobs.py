@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
-from . import byte_bpe, packing, secret_scan, set_join, token_counts, token_files, vector_dedup
+from . import (byte_bpe, packing, quality_model, quality_rules, secret_scan, set_join, token_counts,
+               token_files, toxicity, vector_dedup)
+from .samples import may_learn_from
 from .texts import tokenizer_file
 
 BYTE_BPE = "byte_bpe_50k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 512
 SEQUENCE_TOKENS = 1024
+TOXIC_FROM = 0.3
+GOOD_FROM = 0.7
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +46,36 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
         listed(F.col("spans")).alias("spans"))
 
 
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score and decision, and whether its label was kept from training."""
+    docs = documents(spark, folder)
+    model = toxicity.fit_toxicity(docs, labels(spark, folder))
+    scored = docs.select("doc_id", (~may_learn_from()).alias("held_out"), toxicity.toxicity_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score and decision, and whether its label was kept from training."""
+    docs = documents(spark, folder)
+    model = quality_model.fit_quality(docs, labels(spark, folder))
+    measured = docs.select("doc_id", (~may_learn_from()).alias("held_out"),
+                           quality_model.text_statistics().alias("statistics"))
+    scored = measured.select("doc_id", "held_out", model.score("statistics").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def line_quality_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Words, symbols and repetition of every document, and whether its lines are content worth keeping."""
+    docs = documents(spark, folder)
+    return quality_rules.apply_rules(docs, quality_rules.fit_line_field(docs, labels(spark, folder))).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "content_share")
+
+
 def token_count_report(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
     counts = token_counts.count_tokens(documents(spark, folder), tokenizer_file(BYTE_BPE))

@@ -12,9 +12,11 @@ it learns what such values look like and not only what introduces them.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -177,6 +179,22 @@ def labelled_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return codes, np.array([r["labels"] for r in rows], dtype=float)
 
 
+def secret_scanner(network: CharacterNetwork | None) -> Callable[[str], list[tuple[int, int, str]]]:
+    """A function from a text to its secrets: (start, end, kind), in order."""
+
+    def scan(text: str) -> list[tuple[int, int, str]]:
+        spans = pattern_spans(text)
+        others = [(a, b) for a, b in candidate_spans(text) if all(b <= s or e <= a for s, e, _ in spans)]
+        if network and others:
+            codes = np.stack([character_window(text, a, b) for a, b in others])
+            chances = np.concatenate([network.probabilities(codes[i:i + 256]) for i in range(0, len(codes), 256)])
+            spans += [(a, b, "learned") for (a, b), p in zip(others, chances) if p >= network.threshold]
+            spans.sort(key=lambda span: (span[0], KINDS.index(span[2])))
+        return spans
+
+    return scan
+
+
 def find_secrets(docs: DataFrame, network: CharacterNetwork | None, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """Each document's id and its ``spans``: kind, start and end (code points, end exclusive), in order.
@@ -188,19 +206,8 @@ def find_secrets(docs: DataFrame, network: CharacterNetwork | None, id_col: str
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def scanner():
-        model = shared.value
-
-        def scan(text: str) -> tuple[list[dict]]:
-            spans = pattern_spans(text)
-            others = [(a, b) for a, b in candidate_spans(text) if all(b <= s or e <= a for s, e, _ in spans)]
-            if model and others:
-                codes = np.stack([character_window(text, a, b) for a, b in others])
-                chances = np.concatenate([model.probabilities(codes[i:i + 256]) for i in range(0, len(codes), 256)])
-                spans += [(a, b, "learned") for (a, b), p in zip(others, chances) if p >= model.threshold]
-                spans.sort(key=lambda span: (span[0], KINDS.index(span[2])))
-            return ([{"kind": kind, "start": start, "end": end} for start, end, kind in spans],)
-
-        return scan
+        scan = secret_scanner(shared.value)
+        return lambda text: ([{"kind": kind, "start": start, "end": end} for start, end, kind in scan(text)],)
 
     return map_texts(docs, scanner, "spans array<struct<kind:string,start:int,end:int>>", id_col, text_col)
 
@@ -213,3 +220,16 @@ def redact(text: str, spans: list[tuple[int, int]], mark: str = "[REDACTED]") ->
             parts += [text[at:start], mark]
         at = max(at, end)
     return "".join([*parts, text[at:]])
+
+
+def redact_secrets(docs: DataFrame, network: CharacterNetwork | None, text_col: str = "text") -> DataFrame:
+    """The documents with every secret in their text replaced, and null texts kept as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(network)
+
+    @F.pandas_udf("string")
+    def clean(texts: pd.Series) -> pd.Series:
+        scan = secret_scanner(shared.value)
+        return pd.Series([None if text is None else redact(text, [(a, b) for a, b, _ in scan(text)])
+                          for text in texts.astype(object).where(texts.notna(), None)], dtype=object)
+
+    return docs.withColumn(text_col, clean(text_col))
