@@ -21,7 +21,7 @@ Large meetings are dealt into blocks, and every two blocks meet in one task.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,7 +37,7 @@ from .words import WordCache
 WORDS = 5
 SLOTS = 1 << 20  # counters that estimate how common a shingle is
 _CHUNK = 1 << 14
-BITMAP_WORDS = 8  # of 64 bits
+BITMAP_WORDS = 8  # of 64 bits, at least; twice as many bits as a set has shingles
 BLOCK = 2048  # sets
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -66,23 +66,41 @@ def similar(common, size_a, size_b):
     return 9 * common >= 4 * (size_a + size_b)
 
 
-def bitmap(tokens: np.ndarray) -> np.ndarray:
-    """For each of 512 buckets, whether it holds an odd number of the tokens.
+def bitmap(tokens: np.ndarray, words: int | None = None) -> np.ndarray:
+    """For each of 64 x ``words`` buckets, whether it holds an odd number of the tokens.
 
     Two sets differ in at least as many elements as their bitmaps do in bits.
+    The number of words is a power of two that suits the set's size; combining
+    a bitmap's halves gives the bitmap of half the words.
     """
-    bits = np.bincount((tokens >> np.uint64(40)).astype(np.int64) % (64 * BITMAP_WORDS), minlength=64 * BITMAP_WORDS)
+    words = words or max(BITMAP_WORDS, 1 << max(0, len(tokens) // 32).bit_length())
+    bits = np.bincount((tokens >> np.uint64(40)).astype(np.int64) % (64 * words), minlength=64 * words)
     return np.packbits((bits & 1).astype(np.uint8)).view(np.uint64)
 
 
-def common_slots(docs: DataFrame, words: int) -> np.ndarray:
-    """How many documents' shingles fall to each counter, 0 where no common shingle stands out."""
+def differing_bits(bitmaps: list[np.ndarray], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each pair of positions, in how many bits the bitmaps differ, the larger one folded to the smaller one's size."""
+    widths = np.array([len(b) for b in bitmaps])
+    result = np.zeros(len(first), dtype=np.int64)
+    narrow = np.minimum(widths[first], widths[second])
+    for width in np.unique(narrow):
+        table = np.zeros((len(bitmaps), width), dtype=np.uint64)
+        for row in np.flatnonzero(widths >= width):
+            table[row] = np.bitwise_xor.reduce(bitmaps[row].reshape(-1, width), axis=0)
+        pairs = np.flatnonzero(narrow == width)
+        for part in np.array_split(pairs, 1 + len(pairs) * width // (1 << 21)):
+            result[part] = np.bitwise_count(table[first[part]] ^ table[second[part]]).sum(axis=1, dtype=np.int64)
+    return result
+
+
+def count_slots(frame: DataFrame, slots_of: Callable[[pd.DataFrame], Iterator[np.ndarray]]) -> np.ndarray:
+    """How often each of SLOTS counters is named; tasks exchange and return only their counters."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(SLOTS, dtype=np.uint32)
         for batch in batches:
-            for text in batch["text"]:
-                np.add.at(counts, shingles(text, words) % np.uint64(SLOTS), 1)
+            for slots in slots_of(batch):
+                np.add.at(counts, slots, 1)
         parts = counts.reshape(-1, _CHUNK)
         yield pd.DataFrame({"part": np.arange(len(parts)), "counts": [part.tobytes() for part in parts]})
 
@@ -93,15 +111,37 @@ def common_slots(docs: DataFrame, words: int) -> np.ndarray:
                 sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.uint32).astype(np.uint64)
         yield pd.DataFrame({"part": list(sums), "counts": [total.tobytes() for total in sums.values()]})
 
-    parts = docs.select("text").mapInPandas(count, "part int, counts binary").repartition("part")
     total = np.zeros((SLOTS // _CHUNK, _CHUNK), dtype=np.uint64)
-    for row in parts.mapInPandas(add, "part int, counts binary").collect():
+    for row in (frame.mapInPandas(count, "part int, counts binary").repartition("part")
+                .mapInPandas(add, "part int, counts binary").collect()):
         total[row["part"]] = np.frombuffer(row["counts"], np.uint64)
-    total = total.ravel()
+    return total.ravel()
+
+
+def common_slots(docs: DataFrame, words: int) -> np.ndarray:
+    """How many documents' shingles fall to each counter, 0 where no common shingle stands out."""
+    total = count_slots(docs.select("text"), lambda batch: (shingles(text, words) % np.uint64(SLOTS) for text in batch["text"]))
     usual = float(np.median(total))
     return np.where(total > usual + 6 * np.sqrt(usual) + 6, total, 0)
 
 
+def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id may be among ``ids``: few others pass while these are fewer than SLOTS.
+
+    A table of fixed size finds them where they are read, so that the join that follows moves little.
+    """
+    def slots(numbers: pd.Series) -> np.ndarray:
+        return (numbers.to_numpy().astype(np.uint64) * _MIX >> np.uint64(44)).astype(np.int64)
+
+    shared = docs.sparkSession.sparkContext.broadcast(count_slots(ids.select("id"), lambda batch: [slots(batch["id"])]) > 0)
+
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[shared.value[slots(batch["id"])]]
+
+    return docs.mapInPandas(keep, docs.schema)
+
+
 def document_sets(docs: DataFrame, slots: np.ndarray, words: int) -> DataFrame:
     """Per document: id, size, digest of its set, its first shingles in the common order, and bitmap."""
     shared = docs.sparkSession.sparkContext.broadcast(slots)
@@ -156,10 +196,25 @@ def in_blocks(members: DataFrame, folder: str) -> DataFrame:
             .drop("other", "blocks"))
 
 
-def possible_partners(sizes: np.ndarray, positions: np.ndarray, bitmaps: np.ndarray) -> np.ndarray:
+def at_each_meeting(dealt: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
+                    rows: int) -> DataFrame:
+    """Apply ``function`` to the members of each meeting; small meetings share a task's call of about ``rows`` rows."""
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["leader", "low", "high"], ignore_index=True)
+        keys = group[["leader", "low", "high"]].to_numpy()
+        starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
+        return pd.concat([function(group.iloc[a:b]) for a, b in zip(starts, [*starts[1:], len(group)])])
+
+    calls = max(1, -(-dealt.count() // rows))
+    call = F.pmod(F.xxhash64("leader", "low", "high"), F.lit(calls))
+    return dealt.groupBy(call.alias("call")).applyInPandas(run, schema)
+
+
+def possible_partners(sizes: np.ndarray, positions: np.ndarray, bitmaps: list[np.ndarray]) -> np.ndarray:
     """Which sets may be similar to another one here, by sizes, positions and bitmaps; blocks of the list are skipped."""
     order = np.argsort(sizes, kind="stable")
-    sizes, reach, bitmaps = sizes[order], (sizes - positions)[order], bitmaps[order]
+    sizes, reach, bitmaps = sizes[order], (sizes - positions)[order], [bitmaps[i] for i in order]
     found = np.zeros(len(order), dtype=bool)
     for start in range(0, len(order), 128):
         stop = min(start + 128, len(order))
@@ -168,12 +223,10 @@ def possible_partners(sizes: np.ndarray, positions: np.ndarray, bitmaps: np.ndar
         total = sizes[a, None] + sizes[None, b]
         possible = 9 * np.minimum(reach[a, None], reach[None, b]) >= 4 * total
         possible &= np.arange(start, stop)[:, None] < np.arange(start, end)[None]
-        if not possible.any():
-            continue
         i, j = np.nonzero(possible)
-        apart = np.bitwise_count(bitmaps[a][i] ^ bitmaps[b][j]).sum(axis=1, dtype=np.int64)
-        near = 9 * apart <= total[i, j]
-        found[start + i[near]] = found[start + j[near]] = True
+        if len(i):
+            near = 9 * differing_bits(bitmaps[start:end], i, j) <= total[i, j]
+            found[start + i[near]] = found[start + j[near]] = True
     return order[found]
 
 
@@ -193,7 +246,7 @@ def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
     shared[owner[kept], place[at][kept]] = 1
     shared_bits = np.packbits(shared, axis=1).view(np.uint64)
     own = sizes - shared.sum(axis=1, dtype=np.int64)
-    rest = np.stack([bitmap(s[reference[np.searchsorted(reference, s).clip(max=len(reference) - 1)] != s]) for s in sets])
+    rest = np.stack([bitmap(s[reference[np.searchsorted(reference, s).clip(max=len(reference) - 1)] != s], BITMAP_WORDS) for s in sets])
 
     labels = np.arange(len(sets))
     open_a, open_b = [], []
@@ -241,8 +294,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     classes = spark.read.parquet(f"{folder}/classes")
 
     def possible(group: pd.DataFrame) -> pd.DataFrame:
-        bitmaps = np.frombuffer(b"".join(group["bitmap"]), np.uint64).reshape(len(group), -1)
-        return group.iloc[possible_partners(group["size"].to_numpy(), group["position"].to_numpy(), bitmaps)][["id", "leader"]]
+        bitmaps = [np.frombuffer(bits, np.uint64) for bits in group["bitmap"]]
+        return group[["id", "leader"]].iloc[
+            possible_partners(group["size"].to_numpy(), group["position"].to_numpy(), bitmaps)]
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("id")
@@ -251,11 +305,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return pd.DataFrame({"a": ids, "b": ids[labels]})[ids != ids[labels]]
 
     met = in_blocks(meetings(classes).join(classes.select("id", "size", "bitmap"), "id"), f"{folder}/met")
-    near = met.groupBy("leader", "low", "high").applyInPandas(possible, "id long, leader long").distinct()
+    near = at_each_meeting(met, possible, "id long, leader long", 2 * BLOCK).distinct()
     near.write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
-    with_texts = in_blocks(near.join(texts, "id"), f"{folder}/texts")
-    links = with_texts.groupBy("leader", "low", "high").applyInPandas(link, "a long, b long")
+    with_texts = in_blocks(near.join(only_ids(texts, near), "id"), f"{folder}/texts")
+    links = at_each_meeting(with_texts, link, "a long, b long", BLOCK // 4)
     connected_components(links).write.parquet(f"{folder}/components")
     components = spark.read.parquet(f"{folder}/components").withColumnRenamed("node", "id")
     (classes.select("digest", "id").join(components, "id", "left")
