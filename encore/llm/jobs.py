@@ -101,7 +101,7 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     target = run_folder(spark, "token-files")
     token_files.write_token_files(documents(spark, folder), tokenizer_file(BYTE_BPE), target)
     records = token_files.read_token_files(spark, target).select(
-        "doc_id", "file", "first", F.expr("length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+        "doc_id", "file", "first", "n_tokens", F.crc32("ids").alias("ids_crc32"))
     return records.join(token_files.file_starts(spark, target), "file").select(
         "doc_id", (F.col("file_start") + F.col("first")).alias("start"), "n_tokens", "ids_crc32")
 

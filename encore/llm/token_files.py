@@ -54,7 +54,7 @@ def read_frame(data: memoryview, at: int) -> tuple[int, np.ndarray, int]:
     if masked_checksum(payload) != struct.unpack_from("<I", data, at + 12 + size)[0]:
         raise ValueError(f"damaged record at offset {at}")
     doc_id, width = struct.unpack_from("<qB", payload)
-    return doc_id, np.frombuffer(payload[9:], f"<u{width}").astype("<u4"), at + size + 17
+    return doc_id, np.frombuffer(payload[9:], f"<u{width}"), at + size + 17
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = 0,
@@ -93,12 +93,18 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
      .select("file", F.col("record").cast("string").alias("value"))
      .write.partitionBy("file").option("lineSep", "\n").text(f"{folder}/records"))
 
-    sizes = _records(spark, folder).select("doc_id", "file", "at", "first", F.expr("length(ids) div 4").alias("n_tokens"))
-    sizes.write.parquet(f"{folder}/index")
+    _records(spark, folder, with_ids=False).drop("ids").write.parquet(f"{folder}/index")
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record in turn: doc_id, file, at (its offset), first (ids before it in the file), ids."""
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and content of every record file."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{folder}/records")
+    return files.where("length > 0").select(F.regexp_extract("path", "/file=([0-9]+)/", 1).cast("long").alias("file"),
+                                            "content")
+
+
+def _records(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
+    """Every record in turn: doc_id, file, at (its offset), first (ids before it in the file), n_tokens, ids."""
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -106,14 +112,11 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
                 data, at, first, rows = memoryview(content), 0, 0, []
                 while at < len(data):
                     doc_id, ids, after = read_frame(data, at)
-                    rows.append((doc_id, file_no, at, first, ids.tobytes()))
+                    rows.append((doc_id, file_no, at, first, len(ids), ids.astype("<u4").tobytes() if with_ids else None))
                     at, first = after, first + len(ids)
-                yield pd.DataFrame(rows, columns=["doc_id", "file", "at", "first", "ids"])
+                yield pd.DataFrame(rows, columns=["doc_id", "file", "at", "first", "n_tokens", "ids"])
 
-    files = (spark.read.format("binaryFile").schema("path string, modificationTime timestamp, length long, "
-                                                    "content binary, file long")
-             .load(f"{folder}/records").where("length > 0").select("file", "content"))
-    return files.mapInPandas(walk, "doc_id long, file long, at long, first long, ids binary")
+    return _files(spark, folder).mapInPandas(walk, "doc_id long, file long, at long, first long, n_tokens long, ids binary")
 
 
 def file_starts(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,25 +127,21 @@ def file_starts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All records: doc_id, file, first (ids before it in its file) and ids (little-endian unsigned 32-bit).
+    """All records: doc_id, file, first (ids before it in its file), n_tokens and ids (little-endian unsigned 32-bit).
 
     A record whose checksum doesn't match raises an error.
     """
-    return _records(spark, folder).select("doc_id", "file", "first", "ids")
+    return _records(spark, folder).select("doc_id", "file", "first", "n_tokens", "ids")
 
 
 def read_chosen(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame:
     """The records of the documents in ``wanted`` (doc_id), found through the index: doc_id and ids."""
     places = (spark.read.parquet(f"{folder}/index").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
               .groupBy("file").agg(F.sort_array(F.collect_list("at")).alias("places")))
-    files = (spark.read.format("binaryFile").schema("path string, modificationTime timestamp, length long, "
-                                                    "content binary, file long")
-             .load(f"{folder}/records").select("file", "content"))
-
     def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content, offsets in zip(batch["content"], batch["places"]):
                 found = [read_frame(memoryview(content), at)[:2] for at in offsets]
-                yield pd.DataFrame({"doc_id": [i for i, _ in found], "ids": [ids.tobytes() for _, ids in found]})
+                yield pd.DataFrame({"doc_id": [i for i, _ in found], "ids": [ids.astype("<u4").tobytes() for _, ids in found]})
 
-    return files.join(places, "file").select("content", "places").mapInPandas(pick, "doc_id long, ids binary")
+    return _files(spark, folder).join(places, "file").select("content", "places").mapInPandas(pick, "doc_id long, ids binary")

@@ -80,18 +80,20 @@ class TextEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = byte_letters()
         self.words = WordCache(self.encode_word, cache_size)
+        self.pieces = WordCache(self._encode_piece, cache_size // 2)
 
     def _encode_piece(self, piece: str) -> bytes:
-        ids = [token.id for token in self.tokenizer.model.tokenize(piece)]
+        letters = piece.encode().decode("latin-1").translate(self.letters)
+        ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode_word(self, word: str) -> bytes:
         if word.isascii() or max(word) < "\u0250":
-            pieces = [piece.encode().decode("latin-1").translate(self.letters)
-                      for piece in _LATIN_PIECES.findall(word)]
+            pieces = _LATIN_PIECES.findall(word)
         else:
-            pieces = [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)]
-        return b"".join(map(self._encode_piece, pieces))
+            parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(word)
+            pieces = [word[start:end] for _, (start, end) in parts]
+        return b"".join(map(self.pieces.__getitem__, pieces))
 
     def ids(self, text: str) -> bytes:
         if any(mark in text for mark in self.special):
