@@ -43,7 +43,7 @@ class BytePairEncoder:
             self.automaton.add_word(token.decode("latin-1"), (rank, len(token)))
         self.automaton.make_automaton()
         self.last_merge = functools.cache(self._last_merge)
-        self.may_follow = functools.lru_cache(maxsize=500_000)(self._may_follow)
+        self.may_follow = functools.lru_cache(maxsize=300_000)(self._may_follow)
         self.words = WordCache(self._encode_word)
 
     def _last_merge(self, token: int) -> tuple[int, ...]:

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import id_and_text
+from .texts import id_and_text, slices
 from .words import text_encoder
 
 GROUP_SIZE = 4096
@@ -86,7 +86,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = text_encoder(shared.value)
         width = "<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else "<u4"
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch[id_col], batch["text"]):
                 ids = np.frombuffer(encoder.ids(text) + end, "<u4").astype(width)

@@ -30,7 +30,7 @@ FEATURES = ["any", "sentence end", "under five words", "no capitals only", "capi
             "repeated words", "earlier line", "long words", "digits"]
 _SPACES = " \t\n\v\f\r"
 _SYMBOLS = "#*$%&|<>"
-_word_numbers = WordCache(xxhash.xxh3_64_intdigest, 400_000)
+_word_numbers = WordCache(xxhash.xxh3_64_intdigest)
 
 
 def repeated_words(words: list[bytes]) -> int:

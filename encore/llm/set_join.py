@@ -41,7 +41,7 @@ BITMAP_WORDS = 8  # of 64 bits, at least; twice as many bits as a set has shingl
 BLOCK = 2048  # sets
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_word_hashes = WordCache(xxhash.xxh3_64_intdigest, 400_000)
+_word_hashes = WordCache(xxhash.xxh3_64_intdigest)
 
 
 def shingles(text: str, words: int = WORDS) -> np.ndarray:

@@ -20,6 +20,13 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def slices(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller batches, so that results made from long texts stay small."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start:start + rows].reset_index(drop=True)
+
+
 def map_texts(docs: DataFrame, rows_of: Callable[[], Callable[[str], Iterable]], schema: str,
               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, then the values that the function returns for its text.
@@ -32,7 +39,7 @@ def map_texts(docs: DataFrame, rows_of: Callable[[], Callable[[str], Iterable]],
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         values_of = rows_of()
-        for batch in batches:
+        for batch in slices(batches):
             columns = list(zip(*map(values_of, batch["text"]))) or [()] * (len(names) - 1)
             yield pd.DataFrame(dict(zip(names, [batch[id_col], *map(list, columns)])))
 

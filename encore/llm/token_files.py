@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .texts import id_and_text
+from .texts import id_and_text, slices
 from .words import text_encoder
 
 FILE_BYTES = 16 << 20
@@ -74,7 +74,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         end = struct.pack("<I", end_id)
         file_no = TaskContext.get().partitionId() * _FILES_PER_TASK
         filled = 0
-        for batch in batches:
+        for batch in slices(batches):
             files, frames = [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 record = frame(doc_id, np.frombuffer(encoder.ids(text) + end, "<u4"))

@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 # A space between two white-space characters (or at the end after one) belongs
 # to the run around it, so the text can't be cut there.
-_INSIDE_RUN = re.compile(r"\s (?!\S)")
+_INSIDE_RUN = re.compile(r" (?!\S)(?<=\s )")
 _SAFE_CUT = re.compile(r"(?<=\S)(?= )|(?= \S)")
 
 MAX_WORD = 100
@@ -49,17 +49,24 @@ def split_words(text: str) -> list[str]:
 
 
 class WordCache(dict):
-    """Remembers ``encode(word)`` for up to ``size`` words; longer words are encoded each time."""
+    """Remembers ``encode(word)`` for the words used last, between ``size`` and twice as many.
 
-    def __init__(self, encode: Callable[[str], object], size: int = 600_000):
+    Words longer than MAX_WORD are encoded each time.
+    """
+
+    def __init__(self, encode: Callable[[str], object], size: int = 200_000):
         super().__init__()
         self.encode = encode
         self.size = size
+        self.older: dict = {}
 
     def __missing__(self, word: str):
-        value = self.encode(word)
+        value = self.older.get(word)
+        if value is None:
+            value = self.encode(word)
         if len(word) <= MAX_WORD:
             if len(self) >= self.size:
+                self.older = dict(self)
                 self.clear()
             self[word] = value
         return value
@@ -73,14 +80,15 @@ class TextEncoder:
     cuts them at that string first.
     """
 
-    def __init__(self, tokenizer_json: str, cache_size: int = 600_000):
+    def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = byte_letters()
-        self.words = WordCache(self.encode_word, cache_size)
-        self.pieces = WordCache(self._encode_piece, cache_size // 2)
+        self.pieces = WordCache(self._encode_piece, 100_000)
+        self.words = WordCache(self.encode_word, 20_000)
+        self.after_space = WordCache(lambda word: self.encode_word(" " + word), 350_000)
 
     def _encode_piece(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1").translate(self.letters)
@@ -99,7 +107,10 @@ class TextEncoder:
         if any(mark in text for mark in self.special):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return struct.pack(f"<{len(ids)}I", *ids)
-        return b"".join(map(self.words.__getitem__, split_words(text)))
+        if _INSIDE_RUN.search(text):
+            return b"".join(map(self.words.__getitem__, split_words(text)))
+        first, *rest = text.split(" ")
+        return b"".join([self.words[first], *map(self.after_space.__getitem__, rest)])
 
 
 @functools.lru_cache(maxsize=2)
