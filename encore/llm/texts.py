@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +22,14 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def slices(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
-    """The same rows in smaller batches, so that results made from long texts stay small."""
+    """The same rows in smaller batches, so that results made from long texts stay small.
+
+    Between batches, Arrow returns the memory that it would keep for later.
+    """
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch.iloc[start:start + rows].reset_index(drop=True)
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(docs: DataFrame, rows_of: Callable[[], Callable[[str], Iterable]], schema: str,

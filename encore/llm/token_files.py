@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from .texts import id_and_text, slices
 from .words import text_encoder
 
-FILE_BYTES = 16 << 20
+FILE_BYTES = 8 << 20
 _FILES_PER_TASK = 1_000_000
 
 
@@ -106,6 +106,8 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 def _records(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
     """Every record in turn: doc_id, file, at (its offset), first (ids before it in the file), n_tokens, ids."""
 
+    names = ["doc_id", "file", "at", "first", "n_tokens", "ids"]
+
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for file_no, content in zip(batch["file"], batch["content"]):
@@ -114,7 +116,10 @@ def _records(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFra
                     doc_id, ids, after = read_frame(data, at)
                     rows.append((doc_id, file_no, at, first, len(ids), ids.astype("<u4").tobytes() if with_ids else None))
                     at, first = after, first + len(ids)
-                yield pd.DataFrame(rows, columns=["doc_id", "file", "at", "first", "n_tokens", "ids"])
+                    if len(rows) == 1000:
+                        yield pd.DataFrame(rows, columns=names)
+                        rows = []
+                yield pd.DataFrame(rows, columns=names)
 
     return _files(spark, folder).mapInPandas(walk, "doc_id long, file long, at long, first long, n_tokens long, ids binary")
 

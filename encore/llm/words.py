@@ -88,7 +88,7 @@ class TextEncoder:
         self.letters = byte_letters()
         self.pieces = WordCache(self._encode_piece, 100_000)
         self.words = WordCache(self.encode_word, 20_000)
-        self.after_space = WordCache(lambda word: self.encode_word(" " + word), 350_000)
+        self.after_space = WordCache(lambda word: self.encode_word(" " + word), 250_000)
 
     def _encode_piece(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1").translate(self.letters)
