@@ -14,19 +14,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java regex pieces. Java's \s would also be ASCII-only, but spelling the set
-# out keeps the rule identical to the documented one.
+# out keeps the rule identical to the documented one. \z is the very end; $
+# would also match before a last line terminator such as U+0085.
 TOKEN_PATTERN = r"[^ \t\n\x0B\f\r]+"
-BLANK_PATTERN = r"^[ \t\n\x0B\f\r]*$"
+BLANK_PATTERN = r"^[ \t\n\x0B\f\r]*\z"
 # Optional sign, digits with an optional fraction (or a bare fraction), and
 # an optional exponent.
 DECIMAL = r"[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
-DECIMAL_PATTERN = "^" + DECIMAL + "$"
+DECIMAL_PATTERN = "^" + DECIMAL + r"\z"
 # A whole good line in one pass: two fields, a decimal third field, anything
 # after white space. Possessive quantifiers keep long junk lines linear.
 _WS = r"[ \t\n\x0B\f\r]"
 _FIELD = r"[^ \t\n\x0B\f\r]"
 GOOD_LINE_PATTERN = (r"(?s)^" + _WS + "*+" + _FIELD + "++" + _WS + "++" + _FIELD + "++" + _WS + "++"
-                     + DECIMAL + "(?:" + _WS + ".*)?$")
+                     + DECIMAL + "(?:" + _WS + r".*)?\z")
 
 
 def tokens(line: Column) -> Column:

@@ -7,9 +7,10 @@ song scores 10. A listener whose counts are all 0 or below has no ratings
 
 The maximum is a grouped aggregate joined back to the rows, not a window:
 a window would place every row of one listener in a single task, and one
-listener can hold a large share of all plays. The aggregate combines on the
-map side, and the join back lets adaptive execution broadcast the per-listener
-table when it is small or split a skewed listener's partition when it is not.
+listener can hold a large share of all plays. Plays and maxima are stored
+before the join: the lines are parsed once, and adaptive execution can then
+broadcast the per-listener table when it is small or split a skewed listener's
+partition when it is not.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import md5_key28
+from ..session import stored
 
 
 def user_max_plays(plays: DataFrame, by: Sequence[str] = ("user_id",),
@@ -31,20 +33,16 @@ def user_max_plays(plays: DataFrame, by: Sequence[str] = ("user_id",),
 
 
 def normalize_ratings(plays: DataFrame, by: Sequence[str] = ("user_id",),
-                      plays_col: str = "plays", rating_col: str = "rating",
-                      maxima_from: DataFrame | None = None) -> DataFrame:
+                      plays_col: str = "plays", rating_col: str = "rating") -> DataFrame:
     """Adds ``rating = 10 x plays / max(0, max plays per group)``; NULL when that is 0.
 
     ``by`` is the grouping: the listener, plus the split when train and test
     rows are normalised separately. Repeated pairs are not summed: one rating
-    per input row. ``maxima_from`` may give the rows to take maxima from when
-    they are cheaper to reach than ``plays`` - e.g. the parsed lines before
-    de-duplication, since copies do not change a maximum.
+    per input row.
     """
     by = list(by)
-    source = plays if maxima_from is None else maxima_from
-    maxes = (source.groupBy(*by)
-             .agg(F.greatest(F.max(plays_col), F.lit(0.0)).alias("__max_plays")))
+    plays = stored(plays, "plays")
+    maxes = stored(plays.groupBy(*by).agg(F.greatest(F.max(plays_col), F.lit(0.0)).alias("__max_plays")), "maxima")
     out = (plays.join(maxes, by, "inner")
            .withColumn(rating_col, F.try_divide(F.col(plays_col) * 10.0, F.col("__max_plays"))))
     return out.select(*plays.columns, rating_col)

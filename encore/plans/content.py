@@ -189,13 +189,14 @@ def listener_taste_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each listener's play lines, total plays and share of plays per stored
     cluster, to explain what content filling draws on.
 
-    Plays are summed per listener and cluster first; the per-listener totals
+    A play counts once for each cluster of its song, however often the stored
+    table repeats it. Plays are summed per listener and cluster first; the per-listener totals
     are then an aggregate of those few rows (at most one per cluster), so a
     heavy listener is no larger a group than any other. The share is NULL
     when the listener's total is 0.
     """
-    plays = (inputs.with_clusters(spark, folder, inputs.train_plays(spark, folder))
-             .where(F.col("cluster").isNotNull()))
+    songs = inputs.clusters(spark, folder).where(F.col("cluster").isNotNull()).select("song_id", "cluster").distinct()
+    plays = inputs.train_plays(spark, folder).join(songs, F.col("item_id") == F.col("song_id"))
     per = plays.groupBy("user_id", "cluster").agg(F.count(F.lit(1)).alias("n_lines"),
                                                   F.sum("plays").alias("total_plays"))
     totals = per.groupBy("user_id").agg(F.sum("total_plays").alias("__user_total"))

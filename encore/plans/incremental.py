@@ -1,103 +1,81 @@
 """Keep a stored ratings table current as play-file deliveries land.
 
-The store holds the ratings (one row per training line) and the arrival days
-already applied, partitioned so a batch touches only what it changes:
-
-* ratings are partitioned by a hash bucket of the listener; a batch reads
-  and rewrites only the buckets of listeners with new lines;
-* a listener's maximum can only change when they have new lines, so exactly
-  those listeners are re-rated from all their rows; every other listener's
-  rows are carried over as stored;
-* new bucket contents are written to a staging folder first and then
-  swapped in with dynamic partition overwrite, so no job overwrites what it
-  is reading;
-* after the swap the batch's arrival day is recorded. A batch re-applied
-  after a failure finds its lines already stored and rewrites the same
-  rows, so the table always equals a full rebuild over the applied lines.
+The store is a sequence of applied batches. A batch re-rates the listeners
+that have new lines, and only those: it holds all their rows, and replaces
+those of earlier batches. The last thing a batch writes is one small file that
+names it with the deliveries it applied. A batch that stopped before that
+doesn't count, and its deliveries are applied again; nothing stored is ever
+moved or overwritten. Deliveries, not days, are recorded, so one that lands
+late on a day already applied is still read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import path_exists, run_folder
+from ..operators.ratings import normalize_ratings
+from ..session import path_exists, run_folder, stored
 from ..sources import play_log as P
 from ..sources import tables
 
 RATING_COLUMNS = ["file_name", "line_no", "user_id", "item_id", "plays", "rating"]
-
-
-def _bucket(col: str, buckets: int):
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+DELIVERY = ["file_name", "arrived_at"]
 
 
 class RatingsStore:
-    def __init__(self, path: str, buckets: int = 16):
+    def __init__(self, path: str):
         self.path = path
-        self.buckets = buckets
-        self.ratings_path = f"{path}/ratings"
-        self.progress_path = f"{path}/applied_days"
 
-    def applied_days(self, spark: SparkSession) -> set:
-        if not path_exists(spark, self.progress_path):
-            return set()
-        return {r[0] for r in spark.read.parquet(self.progress_path).select("day").distinct().collect()}
+    def _applied(self, spark: SparkSession) -> DataFrame:
+        """The applied deliveries with their batch's number and folder."""
+        if path_exists(spark, f"{self.path}/applied"):
+            return spark.read.parquet(f"{self.path}/applied")
+        return spark.createDataFrame([], "file_name string, arrived_at timestamp, batch int, folder string")
 
-    def ratings(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.ratings_path).select(*RATING_COLUMNS)
+    def _batches(self, spark: SparkSession) -> list:
+        """(number, folder) of each applied batch that changed ratings."""
+        rows = self._applied(spark).where("folder is not null").select("batch", "folder").distinct().collect()
+        return sorted((r["batch"], r["folder"]) for r in rows)
 
-    @staticmethod
-    def _stage(df: DataFrame, staging: str) -> None:
-        # One write task per bucket: a bucket's rows land in one file.
-        (df.repartition("user_bucket").write.mode("overwrite")
-         .partitionBy("user_bucket").parquet(staging))
+    def waiting(self, play_log: DataFrame) -> DataFrame:
+        """Rows of training deliveries not applied yet."""
+        rows = P.in_split(play_log, P.TRAIN)
+        return rows.join(self._applied(play_log.sparkSession).select(*DELIVERY), DELIVERY, "left_anti")
 
-    @staticmethod
-    def _swap_in(spark: SparkSession, staging: str, target: str) -> None:
-        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("user_bucket").parquet(target))
-
-    def apply(self, rows: DataFrame, days: list) -> None:
-        """Apply one batch of play_log rows: the deliveries of the given arrival days."""
+    def ratings(self, spark: SparkSession) -> DataFrame:
+        """Every applied good line with its current rating."""
+        rows = spark.createDataFrame([], "file_name string, line_no bigint, user_id string, item_id string, "
+                                         "plays double, rating double, batch int")
+        listeners = spark.createDataFrame([], "user_id string, batch int")
+        for number, folder in self._batches(spark):
+            batch = F.lit(number).alias("batch")
+            rows = rows.union(spark.read.parquet(f"{folder}/ratings").select(*RATING_COLUMNS, batch))
+            listeners = listeners.union(spark.read.parquet(f"{folder}/listeners").select("user_id", batch))
+        latest = stored(listeners.groupBy("user_id").agg(F.max("batch").alias("batch")), "latest-batches")
+        return rows.join(latest, ["user_id", "batch"]).select(*RATING_COLUMNS)
+
+    def apply(self, rows: DataFrame) -> None:
+        """Apply one batch: play_log rows of whole deliveries."""
         spark = rows.sparkSession
-        lines = (P.good_plays(rows, P.TRAIN)
-                 .withColumn("user_bucket", _bucket("user_id", self.buckets))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
-        try:
-            touched = [r[0] for r in lines.select("user_bucket").distinct().collect()]
-            if touched:
-                self._apply_lines(spark, lines, touched, f"{days[0]}-{days[-1]}")
-            progress = spark.createDataFrame([(d, True) for d in days], "day date, applied boolean")
-            (progress.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("day").parquet(self.progress_path))
-        finally:
-            lines.unpersist()
-
-    def _apply_lines(self, spark: SparkSession, lines: DataFrame, touched: list, label: str) -> None:
-        cols = RATING_COLUMNS + ["user_bucket"]
-        if path_exists(spark, self.ratings_path):
-            stored = spark.read.parquet(self.ratings_path).where(F.col("user_bucket").isin(touched))
-        else:
-            stored = spark.createDataFrame([], "file_name string, line_no bigint, user_id string, "
-                                               "item_id string, plays double, rating double, user_bucket int")
-        new_lines = lines.join(stored.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-        # Only listeners with new lines can have a new maximum: they are re-rated
-        # from all their rows; every other listener's rows are kept as stored.
-        changed = new_lines.select("user_id").distinct()
-        kept = stored.join(changed, "user_id", "left_anti").select(*cols)
-        plays = (stored.join(changed, "user_id", "left_semi").select(*cols[:5], "user_bucket")
-                 .unionByName(new_lines.select(*cols[:5], "user_bucket")))
-        maxima = plays.groupBy("user_id").agg(F.greatest(F.max("plays"), F.lit(0.0)).alias("__max"))
-        rerated = (plays.join(maxima, "user_id")
-                   .withColumn("rating", F.try_divide(F.col("plays") * 10.0, F.col("__max")))
-                   .select(*cols))
-        staging = f"{self.path}/staging/{label}"
-        self._stage(kept.unionByName(rerated), staging)
-        self._swap_in(spark, staging, self.ratings_path)
+        current = self.ratings(spark).drop("rating")
+        lines = P.good_plays(rows, P.TRAIN).join(current.select("file_name", "line_no"), ["file_name", "line_no"],
+                                                 "left_anti")
+        lines = stored(lines, "new-plays")
+        folder = None
+        if not lines.isEmpty():
+            folder = f"{self.path}/batches/{run_folder(spark, 'batch').rsplit('/', 1)[1]}"
+            lines.select("user_id").distinct().write.parquet(f"{folder}/listeners")
+            changed = spark.read.parquet(f"{folder}/listeners")
+            plays = current.join(changed, "user_id", "left_semi").unionByName(lines)
+            normalize_ratings(plays).select(*RATING_COLUMNS).write.parquet(f"{folder}/ratings")
+        number = 1 + (self._applied(spark).agg(F.max("batch")).first()[0] or 0)
+        # One file, so that the batch is applied either as a whole or not at all.
+        (rows.select(*DELIVERY).distinct()
+         .select(*DELIVERY, F.lit(number).alias("batch"), F.lit(folder).cast("string").alias("folder"))
+         .coalesce(1).write.mode("append").parquet(f"{self.path}/applied"))
 
 
 def utc_day(ts: str):
@@ -115,17 +93,16 @@ def arrival_days(play_log: DataFrame) -> list:
 def refresh(spark: SparkSession, play_log: DataFrame, store: RatingsStore, batch_days: int = 14,
             until=None) -> None:
     """Apply, in arrival order and ``batch_days`` arrival days at a time, every
-    arrival day not yet in the store (up to ``until``)."""
-    done = store.applied_days(spark)
-    todo = [d for d in arrival_days(play_log) if d not in done and (until is None or d <= until)]
+    delivery not yet in the store (up to the day ``until``)."""
+    todo = [d for d in arrival_days(store.waiting(play_log)) if until is None or d <= until]
     for start in range(0, len(todo), batch_days):
         days = todo[start:start + batch_days]
         # A range on the arrival time itself reaches the Parquet scan, so row
-        # groups outside it are skipped. Re-applying a day is harmless.
+        # groups outside it are skipped.
         first = dt.datetime.combine(days[0], dt.time(), tzinfo=dt.timezone.utc)
         after = dt.datetime.combine(days[-1], dt.time(), tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
         rows = play_log.where((F.col("arrived_at") >= F.lit(first)) & (F.col("arrived_at") < F.lit(after)))
-        store.apply(rows, days)
+        store.apply(store.waiting(rows))
 
 
 def refresh_ratings_incremental(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ The listener and song ids below are made up for the tests.
 
 from __future__ import annotations
 
+import datetime
+import hashlib
 import math
 
 import pandas as pd
@@ -19,7 +21,9 @@ from encore.operators import metrics as M
 from encore.operators import ratings as R
 from encore.operators import similarity as SIM
 from encore.operators import splits as S
+from encore.plans import content
 from encore.sources import play_log as P
+from encore.sources import text as T
 
 
 def rows(df, *cols):
@@ -28,34 +32,35 @@ def rows(df, *cols):
 
 @pytest.fixture()
 def clusters(spark):
-    return spark.createDataFrame([("s1", 0), ("s2", 0), ("s3", 1), ("s4", 2), ("s5", 0)],
+    return spark.createDataFrame([("waltz", 4), ("polka", 4), ("tango", 4), ("march", 9), ("hymn", 9), ("drone", None)],
                                  "song_id string, cluster int")
 
 
 @pytest.fixture()
 def train(spark, clusters):
     t = spark.createDataFrame(
-        [("u1", "s1", 5.0, "f", 1), ("u1", "s2", 8.0, "f", 2), ("u2", "s3", 10.0, "f", 3),
-         ("u2", "s4", 2.0, "f", 4)],
+        [("ida", "waltz", 3.0, "f", 1), ("ida", "polka", 4.0, "f", 2), ("ida", "march", 1.0, "f", 3),
+         ("ben", "hymn", 9.0, "f", 4)],
         "user_id string, item_id string, rating double, file_name string, line_no bigint")
     return C.append_cluster(t, clusters)
 
 
-def to_score(spark, clusters, pairs):
-    df = spark.createDataFrame([(i, u, s) for i, (u, s) in enumerate(pairs)],
-                               "pos int, user_id string, item_id string")
-    return C.mask_ratings(C.append_cluster(df, clusters))
-
-
-def test_content_fill_examples(spark, clusters, train):
-    test = to_score(spark, clusters, [("u1", "s5"), ("u1", "s4"), ("u2", "s1"), ("u2", "s2"), ("u1", "s1")])
-    out = C.content_fill(test, train).orderBy("pos")
-    assert rows(out, "rating") == [(6.5,), (None,), (None,), (None,), (5.0,)]
-    assert rows(out, "source") == [("cluster_mean",), ("unchanged",), ("unchanged",), ("unchanged",), ("exact",)]
+@pytest.mark.parametrize("listener, song, rating, source", [
+    ("ida", "polka", 4.0, "exact"),
+    ("ida", "tango", 3.5, "cluster_mean"),
+    ("ida", "hymn", 1.0, "cluster_mean"),
+    ("ben", "march", 9.0, "cluster_mean"),
+    ("ben", "waltz", None, "unchanged"),
+    ("ben", "drone", None, "unchanged"),
+])
+def test_content_fill_rules(spark, clusters, train, listener, song, rating, source):
+    pair = spark.createDataFrame([(listener, song)], "user_id string, item_id string")
+    out = C.content_fill(C.mask_ratings(C.append_cluster(pair, clusters)), train)
+    assert rows(out, "rating", "source") == [(rating, source)]
 
 
 def test_unseen_user_stays_unrated(spark, train):
-    test = spark.createDataFrame([("u99", "s4", 0, None)], "user_id string, item_id string, cluster int, rating double")
+    test = spark.createDataFrame([("zoe", "march", 9, None)], "user_id string, item_id string, cluster int, rating double")
     out = C.content_fill(test, train)
     assert rows(out, "rating", "source") == [(None, "unchanged")]
 
@@ -66,24 +71,24 @@ def test_scoring_training_rows_returns_them(spark, train):
 
 
 def test_append_cluster_keeps_unclustered_and_multiplies_repeats(spark, clusters):
-    plays = spark.createDataFrame([("u1", "s4"), ("u1", "s9"), ("u1", "s1")], "user_id string, item_id string")
-    twice = clusters.unionByName(spark.createDataFrame([("s1", 3)], "song_id string, cluster int"))
+    plays = spark.createDataFrame([("ida", "march"), ("ida", "unknown"), ("ida", "waltz")], "user_id string, item_id string")
+    twice = clusters.unionByName(spark.createDataFrame([("waltz", 3)], "song_id string, cluster int"))
     out = C.append_cluster(plays, twice)
     assert sorted(rows(out, "item_id", "cluster"), key=str) == sorted(
-        [("s4", 2), ("s9", None), ("s1", 0), ("s1", 3)], key=str)
+        [("march", 9), ("unknown", None), ("waltz", 4), ("waltz", 3)], key=str)
 
 
 def test_overwrite_with_exact_even_when_null(spark, clusters):
     train = C.append_cluster(spark.createDataFrame(
-        [("u1", "s1", None, "f", 1), ("u1", "s2", 6.5, "f", 2)],
+        [("ida", "waltz", None, "f", 1), ("ida", "polka", 6.5, "f", 2)],
         "user_id string, item_id string, rating double, file_name string, line_no bigint"), clusters)
-    test = spark.createDataFrame([("u1", "s1", 0, 1.0)], "user_id string, item_id string, cluster int, rating double")
+    test = spark.createDataFrame([("ida", "waltz", 4, 1.0)], "user_id string, item_id string, cluster int, rating double")
     assert rows(C.content_fill(test, train), "rating", "source") == [(None, "exact")]
 
 
 def test_already_rated_row_takes_cluster_mean(spark, clusters, train):
-    test = spark.createDataFrame([("u1", "s5", 0, 1.0)], "user_id string, item_id string, cluster int, rating double")
-    assert rows(C.content_fill(test, train), "rating") == [(6.5,)]
+    test = spark.createDataFrame([("ida", "tango", 4, 1.0)], "user_id string, item_id string, cluster int, rating double")
+    assert rows(C.content_fill(test, train), "rating") == [(3.5,)]
 
 
 def test_null_clusters_never_match(spark):
@@ -130,10 +135,10 @@ def test_parse_lines_strict_mode_fails(spark):
 
 
 def test_hash_keys_match_known_value_and_collide(spark):
-    df = spark.createDataFrame([("00020fcd8b01986a6a85b896ccde6c49f35142ad",), ("SOPKEIV12AB018220D",),
-                                ("u3093",), ("u3355",)], "id string")
+    df = spark.createDataFrame([("listener-one",), ("song-one",), ("u3093",), ("u3355",)], "id string")
     keys = [r[0] for r in df.select(md5_key28(F.col("id"))).collect()]
-    assert keys == [247652583, 77701709, 70863462, 70863462]
+    assert keys == [int(hashlib.md5(i).hexdigest()[:7], 16)
+                    for i in (b"listener-one", b"song-one", b"u3093", b"u3093")]
 
 
 def test_dictionary_keys_are_dense_and_distinct(spark):
@@ -287,3 +292,33 @@ def test_id_map_reader_keeps_file_order(spark, tmp_path):
     assert [(r["song_id"], r["track_id"]) for r in rows] == [("S1", "T2"), ("S1", "T1"), ("S2", "T3")]
     first = I.first_match(text.read_id_map(spark, str(path)), "song_id", "track_id")
     assert sorted(map(tuple, first.collect())) == [("S1", "T2"), ("S2", "T3")]
+
+
+def test_a_line_terminator_after_the_count_makes_the_line_bad(spark):
+    lines = spark.createDataFrame([(1, "u\ts\t7\u0085"), (2, "u\ts\t7\r"), (3, "u\ts\t7")], "line_no bigint, line string")
+    assert sorted(rows(P.parse_lines(lines), "line_no", "plays")) == [(2, 7.0), (3, 7.0)]
+
+
+def test_id_map_lines_keep_the_order_of_files_and_lines(spark, tmp_path):
+    (tmp_path / "a.tsv").write_text("s1\tfirst\ns1\tsecond\n")
+    (tmp_path / "b.tsv").write_text("".join(f"s1\tlater{i}\n" for i in range(500)))
+    ordered = T.read_id_map(spark, str(tmp_path)).orderBy("line_no")
+    assert [r["track_id"] for r in ordered.limit(3).collect()] == ["first", "second", "later0"]
+
+
+def test_taste_profile_counts_a_play_once_when_clusters_repeat(spark, tmp_path):
+    at = datetime.datetime(2026, 1, 5)
+    spark.createDataFrame([("train/2026-01-05/x.txt", 1, at, "u\twaltz\t6"), ("train/2026-01-05/x.txt", 2, at, "u\tmarch\t2")],
+                          "file_name string, line_no bigint, arrived_at timestamp, line string") \
+        .write.parquet(f"{tmp_path}/play_log.parquet")
+    spark.createDataFrame([("waltz", 4), ("waltz", 4), ("march", 9)], "song_id string, cluster int") \
+        .write.parquet(f"{tmp_path}/song_clusters.parquet")
+    out = content.listener_taste_profile(spark, str(tmp_path))
+    assert sorted(rows(out, "cluster", "n_lines", "total_plays", "share")) == [(4, 1, 6.0, 0.75), (9, 1, 2.0, 0.25)]
+
+
+def test_approximate_neighbours_rank_by_true_distance(spark):
+    points = [("far", 0.0, 3e-7), ("mid", 0.0, 2e-7), ("same", 0.0, 0.0), ("zero", 0.0, 0.0), ("edge", 1.0, 1.0)]
+    vectors = spark.createDataFrame(points, "song_id string, x double, y double")
+    out = SIM.nearest_neighbours(vectors, ["x", "y"], k=3, exact=False).where("item_a = 'zero'").orderBy("rank")
+    assert rows(out, "item_b") == [("same",), ("mid",), ("far",)]

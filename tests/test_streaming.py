@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from encore.operators import collaborative as CF
@@ -70,7 +71,7 @@ def test_stream_equals_batch_ingest_and_resumes(spark):
 def test_incremental_store_equals_full_rebuild(spark):
     parts = deliveries(spark)
     log = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
-    store = incremental.RatingsStore(tempfile.mkdtemp(prefix="encore-store-"), buckets=4)
+    store = incremental.RatingsStore(tempfile.mkdtemp(prefix="encore-store-"))
     days = incremental.arrival_days(log)
     incremental.refresh(spark, log, store, batch_days=1, until=days[0])
     incremental.refresh(spark, log, store, batch_days=1)
@@ -82,6 +83,30 @@ def test_incremental_store_equals_full_rebuild(spark):
     assert {r[5] for r in got if r[2] == "u1"} == {2.5, 5.0, 10.0}
 
 
+def test_store_takes_later_deliveries_of_a_day_and_survives_a_stop(spark, monkeypatch):
+    def delivery(name, hour, lines):
+        at = dt.datetime(2026, 1, 6, hour, tzinfo=dt.timezone.utc)
+        return spark.createDataFrame([(f"train/2026-01-05/{name}", i, at, line) for i, line in enumerate(lines)],
+                                     "file_name string, line_no bigint, arrived_at timestamp, line string")
+
+    store = incremental.RatingsStore(tempfile.mkdtemp(prefix="encore-store-"))
+    log = delivery("a.txt", 3, ["u\ts\t2", "v\ts\t5"])
+    incremental.refresh(spark, log, store)
+    log = log.unionByName(delivery("b.txt", 12, ["u\tt\t8"]))
+
+    def stop(plays):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "normalize_ratings", stop)
+        with pytest.raises(RuntimeError):
+            incremental.refresh(spark, log, store)
+    assert {(r["user_id"], r["plays"], r["rating"]) for r in store.ratings(spark).collect()} == {("u", 2.0, 10.0), ("v", 5.0, 10.0)}
+    incremental.refresh(spark, log, store)
+    assert {(r["user_id"], r["plays"], r["rating"]) for r in store.ratings(spark).collect()} == {
+        ("u", 2.0, 2.5), ("u", 8.0, 10.0), ("v", 5.0, 10.0)}
+
+
 def test_als_sweeps_reduce_error(spark):
     import numpy as np
     rnd = np.random.default_rng(5)
