@@ -86,9 +86,9 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = byte_letters()
-        self.pieces = WordCache(self._encode_piece, 100_000)
+        self.pieces = WordCache(self._encode_piece, 200_000)
         self.words = WordCache(self.encode_word, 20_000)
-        self.after_space = WordCache(lambda word: self.encode_word(" " + word), 250_000)
+        self.after_space = WordCache(lambda word: self.encode_word(" " + word), 500_000)
 
     def _encode_piece(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1").translate(self.letters)
