@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ..functions.keys import md5_key28
@@ -59,8 +59,8 @@ def format_triplets(plays: DataFrame) -> DataFrame:
     return with_hash_keys(plays).select("user_key", "item_key", F.col("plays").cast("double"))
 
 
-def rating_stats(ratings: DataFrame, user_col: str = "user_id", item_col: str = "item_id") -> DataFrame:
-    """One row: n_ratings, n_users, n_items (exact distinct counts, one pass)."""
+def rating_stats(ratings: DataFrame | GroupedData, user_col: str = "user_id", item_col: str = "item_id") -> DataFrame:
+    """n_ratings, n_users and n_items (exact distinct counts): one row, or one per group."""
     return ratings.agg(F.count(F.lit(1)).alias("n_ratings"),
                        F.count_distinct(user_col).alias("n_users"),
                        F.count_distinct(item_col).alias("n_items"))

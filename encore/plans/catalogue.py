@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import ids as I
 from ..operators.ratings import normalize_ratings
 from ..session import run_folder
-from ..sources import tables
+from ..sources import tables, text
 from . import inputs
 
 KINDS = {"user": "user_id", "item": "item_id"}
@@ -61,6 +61,17 @@ def translate_track_to_song(spark: SparkSession, folder: str) -> DataFrame:
     return I.translate(tracks, mapping, "track_id", "track_id", "song_id").select("track_id", "song_id")
 
 
+def translate_ids_from_files(spark: SparkSession, folder: str, map_path: str) -> DataFrame:
+    """Every catalogue track with the track and song that the id map's text files give for its ids.
+
+    The first matching line counts, by file name and then by line.
+    """
+    mapping = text.read_id_map(spark, map_path)
+    tracks = tables.song_meta(spark, folder).select("track_id", "song_id")
+    found = I.translate(tracks, mapping, "song_id", "song_id", "track_id", out_col="found_track_id")
+    return I.translate(found, mapping, "track_id", "track_id", "song_id", out_col="found_song_id")
+
+
 def id_map_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Tracks filed under more than one song, with the first-match song."""
     return I.map_conflicts(tables.song_tracks(spark, folder)).select(

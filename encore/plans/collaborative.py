@@ -20,7 +20,7 @@ from ..operators import ids as I
 from ..operators import metrics as M
 from ..operators import ratings as R
 from ..operators import splits as S
-from ..session import run_folder
+from ..session import run_folder, stored
 from ..sources import play_log as P
 from ..sources import tables
 from . import inputs
@@ -210,9 +210,9 @@ def hybrid_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Plain ALS against ALS trained with content-filled test pairs added,
     both scored on the same held-out rows."""
     work = run_folder(spark, "hybrid")
-    train = train_ratings(spark, folder)
-    test = inputs.rated(test_ratings(spark, folder))
-    filled = content_filled_pairs(train, test, inputs.clusters(spark, folder))
+    train = stored(train_ratings(spark, folder), "train")
+    test = stored(inputs.rated(test_ratings(spark, folder)), "test")
+    filled = stored(content_filled_pairs(train, test, inputs.clusters(spark, folder)), "filled")
     base = train.select("user_id", "item_id", "rating")
     augmented = base.unionByName(filled)
     dictionary = dictionary_for(augmented, f"{work}/dictionary")
