@@ -3,9 +3,8 @@
 * Hash keys: 28-bit md5 keys, stable but not collision-free
   (:func:`hash_key_collisions` finds the ids that would be merged).
 * Dense dictionary: keys 0..n-1 per kind, collision-free and small enough
-  for ALS's ``int`` ids. Built without a single-partition window: ids are
-  hashed into buckets, numbered within each bucket, and shifted by the
-  cumulative size of the earlier buckets (a table of ``buckets`` rows).
+  for ALS's ``int`` ids. A key is the id's position in a parallel sort, so no
+  task numbers more than its own range of ids.
   The dictionary is saved and reused, never extended from test data.
 * Translation: "first matching line" lookups (song to track and back) as a
   grouped ``min_by`` on the file position, then one left join for the whole
@@ -16,12 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.keys import md5_key28
-
-DEFAULT_BUCKETS = 256
+from .quality import with_global_position
 
 
 def ids_by_kind(df: DataFrame, kinds: dict[str, str]) -> DataFrame:
@@ -46,20 +44,12 @@ def hash_key_collisions(ids: DataFrame) -> DataFrame:
             .where(F.col("n_ids") >= 2))
 
 
-def build_dictionary(ids: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Dense keys for distinct (kind, id) rows: kind, id, key (0..n-1 per kind)."""
-    distinct = ids.select("kind", "id").distinct()
-    bucketed = distinct.withColumn("__bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
-    local = bucketed.withColumn(
-        "__pos", F.row_number().over(Window.partitionBy("kind", "__bucket").orderBy("id")) - 1)
-    sizes = bucketed.groupBy("kind", "__bucket").agg(F.count(F.lit(1)).alias("__size"))
-    offsets = sizes.withColumn(
-        "__offset",
-        F.sum("__size").over(Window.partitionBy("kind").orderBy("__bucket")
-                             .rowsBetween(Window.unboundedPreceding, -1))
-    ).select("kind", "__bucket", F.coalesce(F.col("__offset"), F.lit(0)).alias("__offset"))
-    return (local.join(F.broadcast(offsets), ["kind", "__bucket"])
-            .select("kind", "id", (F.col("__offset") + F.col("__pos")).cast("int").alias("key")))
+def build_dictionary(ids: DataFrame) -> DataFrame:
+    """Dense keys for distinct (kind, id) rows: kind, id, key (0..n-1 per kind, in the ids' order)."""
+    placed = with_global_position(ids.select("kind", "id").distinct(), ["kind", "id"])
+    first = placed.groupBy("kind").agg(F.min("position").alias("__first"))
+    return (placed.join(F.broadcast(first), "kind")
+            .select("kind", "id", (F.col("position") - F.col("__first")).cast("int").alias("key")))
 
 
 def save_dictionary(dictionary: DataFrame, path: str) -> DataFrame:

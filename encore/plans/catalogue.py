@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ids as I
+from ..operators.components import connected_components
 from ..operators.ratings import normalize_ratings
 from ..session import run_folder
 from ..sources import tables, text
@@ -92,3 +93,20 @@ def ratings_with_tracks(spark: SparkSession, folder: str) -> DataFrame:
     ratings = normalize_ratings(inputs.train_plays(spark, folder))
     out = I.translate(ratings, tables.song_tracks(spark, folder), "item_id", "song_id", "track_id")
     return out.select("user_id", "item_id", "track_id", "rating")
+
+
+def duplicate_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Songs that the catalogue holds under several ids, with the smallest id and the size of their group.
+
+    Songs of one artist are the same if their titles are, whatever the case and
+    white space; so are songs that other songs connect. Tracks without a title link nothing.
+    """
+    title = F.lower(F.trim(F.regexp_replace("title", r"[ \t\n\x0B\f\r]+", " ")))
+    named = (tables.song_meta(spark, folder).select("song_id", "artist_id", title.alias("name"))
+             .where("name <> ''").distinct())
+    first = named.groupBy("artist_id", "name").agg(F.min("song_id").alias("first_id"))
+    links = named.join(first, ["artist_id", "name"]).where("song_id <> first_id")
+    groups = connected_components(links.select(F.col("song_id").alias("a"), F.col("first_id").alias("b")))
+    groups = groups.toDF("song_id", "main_song_id")
+    sizes = groups.groupBy("main_song_id").agg(F.count(F.lit(1)).alias("n_songs"))
+    return groups.join(sizes, "main_song_id").select("song_id", "main_song_id", "n_songs")

@@ -21,7 +21,7 @@ from encore.operators import metrics as M
 from encore.operators import ratings as R
 from encore.operators import similarity as SIM
 from encore.operators import splits as S
-from encore.plans import content
+from encore.plans import catalogue, content
 from encore.sources import play_log as P
 from encore.sources import text as T
 
@@ -144,7 +144,7 @@ def test_hash_keys_match_known_value_and_collide(spark):
 def test_dictionary_keys_are_dense_and_distinct(spark):
     ids = spark.createDataFrame([("user", "u3093"), ("user", "u3355"), ("user", "x"), ("item", "s")],
                                 "kind string, id string")
-    d = I.build_dictionary(ids, buckets=3)
+    d = I.build_dictionary(ids)
     by_kind = {}
     for r in d.collect():
         by_kind.setdefault(r["kind"], []).append(r["key"])
@@ -322,3 +322,13 @@ def test_approximate_neighbours_rank_by_true_distance(spark):
     vectors = spark.createDataFrame(points, "song_id string, x double, y double")
     out = SIM.nearest_neighbours(vectors, ["x", "y"], k=3, exact=False).where("item_a = 'zero'").orderBy("rank")
     assert rows(out, "item_b") == [("same",), ("mid",), ("far",)]
+
+
+def test_duplicate_songs_follow_titles_and_other_songs(spark, tmp_path):
+    spark.createDataFrame(
+        [("s1", "Été  Indien", "joe"), ("s2", " ÉTÉ\tindien ", "joe"), ("s2", "Salut", "joe"), ("s3", "salut", "joe"),
+         ("s4", "Ete Indien", "joe"), ("s5", "Salut", "ann"), ("s6", None, "joe"), ("s7", None, "joe"),
+         ("s8", " ", "joe"), ("s9", "", "joe"), ("s5", "Salut", "ann")],
+        "song_id string, title string, artist_id string").write.parquet(str(tmp_path / "song_meta.parquet"))
+    found = catalogue.duplicate_songs(spark, str(tmp_path))
+    assert sorted(rows(found, "song_id", "main_song_id", "n_songs")) == [("s1", "s1", 3), ("s2", "s1", 3), ("s3", "s1", 3)]
