@@ -29,8 +29,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components
 from ..session import run_folder
-from .components import connected_components, link_labels
+from .components import link_labels
 from .texts import id_and_text
 from .words import WordCache
 

@@ -20,8 +20,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components
 from ..session import run_folder
-from .components import connected_components, link_labels
+from .components import link_labels
 
 BAND = 4096  # vectors
 TILE = 256

@@ -19,10 +19,10 @@ import pytest
 import corpus_pipeline
 from encore.llm import (byte_bpe, jobs, packing, quality_model, quality_rules, secret_scan, set_join, token_counts,
                         token_files, toxicity, vector_dedup)
-from encore.llm.components import connected_components
 from encore.llm.samples import may_learn_from
 from encore.llm.texts import tokenizer_file
 from encore.llm.words import text_encoder
+from encore.operators.components import connected_components
 from encore.session import run_folder
 
 TOKENIZER = tokenizer_file(jobs.BYTE_BPE)
