@@ -107,7 +107,7 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the lowest document id among its near copies."""
+    """Every document with its number of near copies and the lowest document id that chains of them reach."""
     return set_join.similar_documents(documents(spark, folder))
 
 

@@ -1,4 +1,4 @@
-"""Group documents whose sets of word shingles have a Jaccard similarity of 0.8 or more.
+"""Link documents whose sets of word shingles have a Jaccard similarity of 0.8 or more.
 
 Exact, and without pairs of documents as rows:
 
@@ -12,8 +12,9 @@ Exact, and without pairs of documents as rows:
    that they can't be similar. The other sets' texts are read again.
 5. Each set is compared once with a reference set among them. What two sets
    have in common follows from what each has in common with the reference,
-   up to a few shingles outside it; only pairs which that leaves open, and which no
-   other links join, are compared in full.
+   up to a few shingles outside it; pairs which that leaves open are compared in full.
+6. Two sets that meet at several leaders count at the lowest one only. Tasks return
+   each set's number of links and one edge to the lowest set that it is connected with there.
 
 Large meetings are dealt into blocks, and every two blocks meet in one task.
 """
@@ -231,8 +232,23 @@ def possible_partners(sizes: np.ndarray, positions: np.ndarray, bitmaps: list[np
     return order[found]
 
 
-def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
-    """A label per set, the same for sets that chains of similar pairs connect.
+def membership_bits(members: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    """A column of bits for each of ``count`` members, one per group; groups are numbered from 0 and name a member once."""
+    bits = np.zeros((int(groups.max(initial=-1)) // 64 + 1, count), dtype=np.uint64)
+    np.add.at(bits, (groups // 64, members), np.uint64(1) << (groups % 64).astype(np.uint64))
+    return bits
+
+
+def shared_groups(bits: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How many groups the members of each pair have in common."""
+    shared = np.zeros(len(first), dtype=np.int64)
+    for word in bits:
+        shared += np.bitwise_count(word[first] & word[second])
+    return shared
+
+
+def similar_pairs(sets: list[np.ndarray], elsewhere: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all similar pairs, the lower one first, but for pairs that share a group in ``elsewhere``.
 
     The reference is the set whose shingles are the most widespread here.
     """
@@ -248,9 +264,9 @@ def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
     shared_bits = np.packbits(shared, axis=1).view(np.uint64)
     own = sizes - shared.sum(axis=1, dtype=np.int64)
     rest = np.stack([bitmap(s[reference[np.searchsorted(reference, s).clip(max=len(reference) - 1)] != s], BITMAP_WORDS) for s in sets])
+    outside = ~kept & (spread[at] > 1)  # shingles that sets may share besides the reference's
+    outside_owner, outside_token = owner[outside], at[outside]
 
-    labels = np.arange(len(sets))
-    open_a, open_b = [], []
     for start in range(0, len(sets), 64):
         a, b = slice(start, start + 64), slice(start, None)
         least = np.zeros((len(sizes[a]), len(sizes[b])), dtype=np.int64)
@@ -260,29 +276,34 @@ def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
         for word in range(BITMAP_WORDS):
             apart += np.bitwise_count(rest[a, word, None] ^ rest[None, b, word])
         most = least + np.minimum(np.minimum(own[a, None], own[None, b]), (own[a, None] + own[None, b] - apart) // 2)
-        certain = similar(least, sizes[a, None], sizes[None, b])
-        labels = link_labels(labels, *(x + start for x in np.nonzero(certain)))
-        i, j = np.nonzero(similar(most, sizes[a, None], sizes[None, b]) & ~certain)
-        later = (i < j) & (labels[i + start] != labels[j + start])
-        open_a.append(i[later] + start)
-        open_b.append(j[later] + start)
-    a, b = np.concatenate(open_a), np.concatenate(open_b)
-    while len(a):
-        linked = [similar(len(np.intersect1d(sets[i], sets[j], assume_unique=True)), sizes[i], sizes[j])
-                  for i, j in zip(a[:256], b[:256])]
-        labels = link_labels(labels, a[:256][linked], b[:256][linked])
-        a, b = a[256:], b[256:]
-        apart = labels[a] != labels[b]
-        a, b = a[apart], b[apart]
-    return labels
+        i, j = np.nonzero(np.triu(similar(most, sizes[a, None], sizes[None, b]), 1))
+        common = least[i, j]
+        i, j = i + start, j + start
+        here = shared_groups(elsewhere, i, j) == 0
+        i, j, common = i[here], j[here], common[here]
+        left = np.flatnonzero(~similar(common, sizes[i], sizes[j]))
+        if len(left):
+            low, high = np.searchsorted(outside_owner, [start, start + 64])
+            open_tokens = np.unique(outside_token[low:high][np.isin(outside_owner[low:high], i[left])])
+            for part in np.array_split(open_tokens, 1 + len(open_tokens) // _CHUNK):
+                column = np.full(len(tokens), -1)
+                column[part] = np.arange(len(part))
+                columns = column[outside_token]
+                held = columns >= 0
+                bits = membership_bits(outside_owner[held], columns[held], len(sets))
+                common[left] += shared_groups(bits, i[left], j[left])
+        linked = similar(common, sizes[i], sizes[j])
+        yield i[linked], j[linked]
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS) -> DataFrame:
-    """Per document: id, n_shingles, and component_id, the lowest id that chains of similar documents reach.
+    """Per document: id, n_shingles, component_id, the lowest id that chains of similar documents reach,
+    and n_links, the number of others that are similar to it.
 
     Ids are integers and not null. A text of fewer than ``words`` words is one
     shingle. Null texts and those without words have no shingles and are alone.
-    Rows that repeat an id and text come back as often; other columns are ignored.
+    Rows that repeat an id and text come back as often, and link with each
+    other; other columns are ignored.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "set-join")
@@ -291,30 +312,49 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sets = spark.read.parquet(f"{folder}/sets")
     (sets.where("size > 0").groupBy("digest")
      .agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("first").alias("first"),
-          F.first("bitmap").alias("bitmap")).write.parquet(f"{folder}/classes"))
+          F.first("bitmap").alias("bitmap"), F.count("*").alias("copies")).write.parquet(f"{folder}/classes"))
     classes = spark.read.parquet(f"{folder}/classes")
 
     def possible(group: pd.DataFrame) -> pd.DataFrame:
         bitmaps = [np.frombuffer(bits, np.uint64) for bits in group["bitmap"]]
-        return group[["id", "leader"]].iloc[
+        return group[["id", "leader", "copies"]].iloc[
             possible_partners(group["size"].to_numpy(), group["position"].to_numpy(), bitmaps)]
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("id")
-        ids = group["id"].to_numpy()
-        labels = linked_sets([shingles(text, words) for text in group["text"]])
-        return pd.DataFrame({"a": ids, "b": ids[labels]})[ids != ids[labels]]
-
-    met = in_blocks(meetings(classes).join(classes.select("id", "size", "bitmap"), "id"), f"{folder}/met")
-    near = at_each_meeting(met, possible, "id long, leader long", 2 * BLOCK).distinct()
+        group = group.drop_duplicates("id").sort_values("id", ignore_index=True)
+        ids, copies, low, high = (group[c].to_numpy() for c in ("id", "copies", "low", "high"))
+        # Pairs that also meet at an earlier leader count there, and those of one block where it meets itself.
+        member = np.repeat(np.arange(len(ids)), group["earlier"].map(len))
+        leaders, number = np.unique(np.concatenate([np.empty(0, np.int64), *group["earlier"]]), return_inverse=True)
+        if low[0] != high[0]:
+            member = np.concatenate([member, np.arange(len(ids))])
+            number = np.concatenate([number, len(leaders) + (group["block"].to_numpy() == high)])
+        links, labels = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
+        for i, j in similar_pairs([shingles(text, words) for text in group["text"]],
+                                  membership_bits(member, number, len(ids))):
+            np.add.at(links, i, copies[j])
+            np.add.at(links, j, copies[i])
+            labels = link_labels(labels, i, j)
+        return pd.DataFrame({"id": ids, "links": links, "lowest": ids[labels]})[links > 0]
+
+    met = in_blocks(meetings(classes).join(classes.select("id", "size", "bitmap", "copies"), "id"), f"{folder}/met")
+    near = at_each_meeting(met, possible, "id long, leader long, copies long", 2 * BLOCK).distinct()
     near.write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
-    with_texts = in_blocks(near.join(only_ids(texts, near), "id"), f"{folder}/texts")
-    links = at_each_meeting(with_texts, link, "a long, b long", BLOCK // 4)
-    connected_components(links).write.parquet(f"{folder}/components")
+    leaders = near.groupBy("id").agg(F.first("copies").alias("copies"), F.collect_list("leader").alias("leaders"))
+    members = (leaders.join(only_ids(texts, near), "id").withColumn("leader", F.explode("leaders"))
+               .withColumn("earlier", F.expr("filter(leaders, x -> x < leader)")).drop("leaders"))
+    at_each_meeting(in_blocks(members, f"{folder}/texts"), link, "id long, links long, lowest long",
+                    BLOCK // 4).write.parquet(f"{folder}/linked")
+    linked = spark.read.parquet(f"{folder}/linked")
+    edges = linked.where("id <> lowest").select(F.col("id").alias("a"), F.col("lowest").alias("b"))
+    connected_components(edges).write.parquet(f"{folder}/components")
     components = spark.read.parquet(f"{folder}/components").withColumnRenamed("node", "id")
-    (classes.select("digest", "id").join(components, "id", "left")
-     .select("digest", F.coalesce("component", "id").alias("component")).write.parquet(f"{folder}/labelled"))
+    (classes.select("digest", "id", "copies").join(components, "id", "left")
+     .join(linked.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+     .select("digest", F.coalesce("component", "id").alias("component"),
+             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")).write.parquet(f"{folder}/labelled"))
     labelled = spark.read.parquet(f"{folder}/labelled")
     return sets.select("id", "size", "digest").join(labelled, "digest", "left").select(
-        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+        F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
+        F.coalesce("component", "id").alias("component_id"), F.coalesce("links", F.lit(0)).alias("n_links"))

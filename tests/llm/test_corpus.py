@@ -185,17 +185,19 @@ def test_overlapping_spans_are_masked_once():
     assert secret_scan.redact("abcdefgh", [(1, 4), (2, 6)], "*") == "a*gh"
 
 
-def brute_force_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+def brute_force_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int, int]]:
     def shingles(text):
         words = (text or "").encode().lower().split()
         return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
     sets, group = {i: shingles(text) for i, text in texts.items()}, {i: i for i in texts}
+    links = collections.Counter()
     for a, b in itertools.combinations(sorted(texts), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            links.update((a, b))
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
-    return {i: (len(sets[i]), group[i]) for i in texts}
+    return {i: (len(sets[i]), group[i], links[i]) for i in texts}
 
 
 def test_similar_documents_match_brute_force(spark, odd, empty, monkeypatch):
@@ -210,7 +212,7 @@ def test_similar_documents_match_brute_force(spark, odd, empty, monkeypatch):
             texts[len(texts)] = " ".join(words) + ("\n" + passage if family % 2 else "")
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
     monkeypatch.setattr(set_join, "BLOCK", 10)  # so that large meetings are dealt into blocks
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in set_join.similar_documents(docs).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in set_join.similar_documents(docs).collect()}
     assert found == brute_force_groups(texts)
     assert set_join.similar_documents(odd).count() == odd.count()
     assert set_join.similar_documents(empty).count() == 0
