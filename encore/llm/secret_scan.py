@@ -12,7 +12,7 @@ it learns what such values look like and not only what introduces them.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .samples import sample_rows
-from .texts import map_texts
+from ..session import stored
+from .texts import map_texts, slices
 
 KINDS = ["assign", "access", "hex", "learned"]
 
@@ -33,7 +33,6 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 _DIGIT = re.compile(r"[0-9]")
 
 BEFORE, VALUE = 24, 40  # characters that the network reads before a candidate, and of it
-TRAINING_DOCUMENTS = 10_000
 TRAINING_FINDINGS = 4_000  # of either label
 RECALL = 0.98
 LEAST_PROBABILITY = 0.5
@@ -155,28 +154,42 @@ def train_network(codes: np.ndarray, labels: np.ndarray, recall: float = RECALL,
     return network
 
 
-def labelled_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      documents: int = TRAINING_DOCUMENTS, findings: int = TRAINING_FINDINGS) -> tuple:
-    """Character codes and labels of findings in up to ``documents`` documents, up to ``findings`` of each label."""
-
-    def finder():
-        def find(text: str) -> tuple[list[bytes], list[int]]:
-            secrets = pattern_spans(text)
-            others = [(a, b) for a, b in candidate_spans(text) if all(b <= s or e <= a for s, e, _ in secrets)]
-            # An assignment's value is what follows its separator.
-            values = [(_ASSIGN.match(text, a).start(2) if kind == "assign" else a, b) for a, b, kind in secrets]
-            windows = [character_window(text, a, b).tobytes() for a, b in values + others]
-            return windows, [1] * len(values) + [0] * len(others)
-
-        return find
-
-    found = map_texts(sample_rows(docs, documents, id_col), finder, "windows array<binary>, labels array<int>",
-                      id_col, text_col)
-    pairs = found.select(F.explode(F.arrays_zip("windows", "labels")).alias("x")).select("x.*").distinct()
-    rows = [r for label in (1, 0) for r in
-            pairs.where(F.col("labels") == label).orderBy(F.xxhash64("windows"), "windows").limit(findings).collect()]
-    codes = np.frombuffer(b"".join(bytes(r["windows"]) for r in rows), np.uint8).reshape(-1, BEFORE + VALUE)
-    return codes, np.array([r["labels"] for r in rows], dtype=float)
+def labelled_windows(text: str) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Character codes of a text's candidates that are no secrets, and of the patterns' findings."""
+    secrets = pattern_spans(text)
+    others = [(a, b) for a, b in candidate_spans(text) if all(b <= s or e <= a for s, e, _ in secrets)]
+    # An assignment's value is what follows its separator.
+    values = [(_ASSIGN.match(text, a).start(2) if kind == "assign" else a, b) for a, b, kind in secrets]
+    return [character_window(text, a, b) for a, b in others], [character_window(text, a, b) for a, b in values]
+
+
+def labelled_findings(docs: DataFrame, text_col: str = "text", findings: int = TRAINING_FINDINGS) -> tuple:
+    """Character codes and labels of up to ``findings`` distinct findings of each label in all documents.
+
+    Those with the lowest hashes are chosen; each task returns no more than that many.
+    """
+    width = BEFORE + VALUE
+    factors = np.random.default_rng(0).integers(1, 1 << 63, width, dtype=np.uint64) | np.uint64(1)
+
+    def hashes_of(codes: np.ndarray) -> np.ndarray:
+        return (codes @ factors >> np.uint64(1)).astype(np.int64)
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chosen = [np.empty((0, width), np.uint8)] * 2
+        for batch in slices(batches):
+            found = [labelled_windows(text) for text in batch["text"]]
+            for label in (0, 1):
+                codes = np.concatenate([chosen[label], *[w[label] for w in found if len(w[label])]])
+                first = np.unique(hashes_of(codes), return_index=True)[1]
+                chosen[label] = codes[first[:findings]]
+        for label, codes in enumerate(chosen):
+            yield pd.DataFrame({"label": label, "hash": hashes_of(codes), "window": [c.tobytes() for c in codes]})
+
+    texts = docs.select(F.coalesce(text_col, F.lit("")).alias("text"))
+    found = stored(texts.mapInPandas(find, "label int, hash long, window binary").distinct(), "findings")
+    rows = [r for label in (1, 0) for r in found.where(F.col("label") == label).orderBy("hash", "window").limit(findings).collect()]
+    codes = np.frombuffer(b"".join(bytes(r["window"]) for r in rows), np.uint8).reshape(-1, width)
+    return codes, np.array([r["label"] for r in rows], dtype=float)
 
 
 def secret_scanner(network: CharacterNetwork | None) -> Callable[[str], list[tuple[int, int, str]]]:

@@ -181,6 +181,14 @@ def test_network_finds_values_like_those_it_learned(spark, odd, empty):
     assert secret_scan.train_network(*secret_scan.labelled_findings(empty)) is None
 
 
+def test_rare_findings_are_learned_from(spark):
+    # Invented passwords, one in 2,000 documents.
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 2000 = 0, concat('password=', left(md5(string(id)), 20)), "
+                                          "concat('build-', id, '-release-notes')) AS text")
+    codes, labels = secret_scan.labelled_findings(docs, findings=100)
+    assert (labels.sum(), len(labels), len(codes)) == (15, 115, 115)
+
+
 def test_overlapping_spans_are_masked_once():
     assert secret_scan.redact("abcdefgh", [(1, 4), (2, 6)], "*") == "a*gh"
 
