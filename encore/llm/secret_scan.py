@@ -5,8 +5,10 @@ long hexadecimal strings. Every other long run of key characters that has a
 digit is a candidate. A convolutional network reads each candidate's characters
 with those before it, and adds the candidate where its calibrated probability
 reaches a threshold. The network is trained on the patterns' findings against
-the other candidates, half of the time with the text before the value hidden, so that
-it learns what such values look like and not only what introduces them.
+the other candidates that don't look like keys. Half of the time the text before a value is
+taken from another candidate, so that the network learns what such values look like
+and not only what introduces them. The threshold is set on findings without their own
+introduction, because the patterns already find those that have one.
 """
 
 from __future__ import annotations
@@ -31,11 +33,13 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 _DIGIT = re.compile(r"[0-9]")
+_UNBROKEN = re.compile(r"[A-Za-z0-9]{12,}")
+_ONE_KIND = re.compile(r"[a-z]+|[A-Z]+|[0-9]+")
 
 BEFORE, VALUE = 24, 40  # characters that the network reads before a candidate, and of it
 TRAINING_FINDINGS = 4_000  # of either label
 RECALL = 0.98
-LEAST_PROBABILITY = 0.5
+USUAL_THRESHOLD = 0.5
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
@@ -52,6 +56,11 @@ def candidate_spans(text: str) -> list[tuple[int, int]]:
     return [(start, end) for start, end in runs if _DIGIT.search(text, start, end)]
 
 
+def looks_like_key(value: str) -> bool:
+    """Whether letters and digits are mixed as in random keys: they change kind at every fourth character or more often."""
+    return any(_DIGIT.search(run) and 4 * len(_ONE_KIND.findall(run)) > len(run) for run in _UNBROKEN.findall(value))
+
+
 def character_window(text: str, start: int, end: int) -> np.ndarray:
     """Codes of the characters around a candidate's start: 0 is padding, 1 any non-ASCII character."""
     before = text[max(0, start - BEFORE):start].rjust(BEFORE, "\0")
@@ -70,7 +79,7 @@ class CharacterNetwork:
     output: np.ndarray
     scale: float = 1.0
     shift: float = 0.0
-    threshold: float = LEAST_PROBABILITY
+    threshold: float = USUAL_THRESHOLD
 
     WIDTH = 5
 
@@ -119,47 +128,56 @@ def train_network(codes: np.ndarray, labels: np.ndarray, recall: float = RECALL,
                   seed: int = 0) -> CharacterNetwork | None:
     """Fit on four fifths of labelled findings; calibrate and set the threshold on the last fifth.
 
-    The threshold lies above every held-out candidate that is no secret, unless
-    that would lose more than 1 - ``recall`` of the held-out secrets, and is at
-    least one half. None if either label has under ten findings.
+    The threshold is one half, or higher if held-out candidates that are no secrets
+    reach that, but never so high that more than 1 - ``recall`` of the held-out secrets
+    are lost when other candidates' text stands before them. None if either label
+    has under ten findings.
     """
     if min((labels == 1).sum(), (labels == 0).sum()) < 10:
         return None
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(labels))
-    held, used = order[::5], np.setdiff1d(order, order[::5])
+    held = np.concatenate([order[labels[order] == label][::5] for label in (0, 1)])
+    used = np.setdiff1d(order, held)
+
+    def introduced_by_others(rows: np.ndarray, chosen: np.ndarray, among: np.ndarray) -> np.ndarray:
+        shown = codes[rows]
+        shown[chosen, :BEFORE] = codes[rng.choice(among[labels[among] == 0], chosen.sum()), :BEFORE]
+        return shown
+
     network = CharacterNetwork.new(seed)
     balance = np.where(labels == 1, 0.5 / labels[used].mean(), 0.5 / (1 - labels[used].mean()))
     parameters = [network.embedding, network.filters, network.bias, network.output]
     first, second, step = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters], 0
     for _ in range(max(epochs, 3000 // len(used))):
         for batch in np.array_split(rng.permutation(used), -(-len(used) // 64)):
-            shown = codes[batch].copy()
-            shown[rng.random(len(batch)) < 0.5, :BEFORE] = 0
+            shown = introduced_by_others(batch, rng.random(len(batch)) < 0.5, used)
             step += 1
             for p, g, m, v in zip(parameters, network.gradients(shown, labels[batch], balance[batch]), first, second):
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
                 p -= 0.005 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
-    scores, truth = network.logits(codes[held]), labels[held]
+    truth = labels[held]
+    tested = introduced_by_others(held, truth == 1, held)
+    scores = network.logits(tested)
     for _ in range(500):  # a logistic fit of the label on the score, drawn towards no change
         error = 1 / (1 + np.exp(-np.clip(network.scale * scores + network.shift, -50, 50))) - truth
         network.scale -= 0.05 * ((error * scores).mean() + 0.01 * (network.scale - 1))
         network.shift -= 0.05 * (error.mean() + 0.01 * network.shift)
-    chances = network.probabilities(codes[held])
+    chances = network.probabilities(tested)
     secrets, others = np.sort(chances[truth == 1]), chances[truth == 0]
-    if len(secrets):
-        keeps_recall = float(secrets[int((1 - recall) * len(secrets))])
-        network.threshold = max(LEAST_PROBABILITY, min(keeps_recall, float(others.max(initial=0)) + 1e-6))
+    keeps_recall = float(secrets[int((1 - recall) * len(secrets))])
+    network.threshold = min(keeps_recall, max(USUAL_THRESHOLD, float(others.max()) + 1e-6))
     return network
 
 
 def labelled_windows(text: str) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Character codes of a text's candidates that are no secrets, and of the patterns' findings."""
+    """Character codes of a text's candidates that don't look like secrets, and of the patterns' findings."""
     secrets = pattern_spans(text)
     others = [(a, b) for a, b in candidate_spans(text) if all(b <= s or e <= a for s, e, _ in secrets)]
     # An assignment's value is what follows its separator.
     values = [(_ASSIGN.match(text, a).start(2) if kind == "assign" else a, b) for a, b, kind in secrets]
+    others = [(a, b) for a, b in others if not looks_like_key(text[a:b])]
     return [character_window(text, a, b) for a, b in others], [character_window(text, a, b) for a, b in values]
 
 

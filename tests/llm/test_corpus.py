@@ -189,6 +189,24 @@ def test_rare_findings_are_learned_from(spark):
     assert (labels.sum(), len(labels), len(codes)) == (15, 115, 115)
 
 
+def test_threshold_keeps_keys_without_an_introduction():
+    # Invented passwords and keys. The values alone tell nothing, so that a threshold of one half would lose most.
+    rng = random.Random(6)
+    words, plain = (["".join(rng.choices("abcdefghij0123", k=14)) for _ in range(1_500)] for _ in range(2))
+    windows = [secret_scan.character_window(f"the {'password=' * secret}{word}", 4 + 9 * secret, 18 + 9 * secret)
+               for secret, group in ((1, words[:1_000]), (0, plain)) for word in group]
+    network = secret_scan.train_network(np.stack(windows), np.repeat([1.0, 0.0], [1_000, 1_500]))
+    unseen = np.stack([secret_scan.character_window(f"the {word}", 4, 18) for word in words[1_000:]])
+    assert (network.probabilities(unseen) >= network.threshold).mean() > 0.95
+
+
+def test_unlabelled_keys_are_no_counterexamples():
+    # Invented keys of kinds that no pattern covers.
+    text = "use ghp_16Cz7eQ42Fb92Kc69xT27Lw0c83 or eyJhbGciOiJIUzI1NiIsInR5cCI6IkpXVCJ9 with build-2024-release-notes"
+    others, secrets = secret_scan.labelled_windows(text)
+    assert [bytes(w[secret_scan.BEFORE:]).rstrip(b"\0") for w in others] == [b"build-2024-release-notes"] and not secrets
+
+
 def test_overlapping_spans_are_masked_once():
     assert secret_scan.redact("abcdefgh", [(1, 4), (2, 6)], "*") == "a*gh"
 
