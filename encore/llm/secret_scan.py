@@ -1,10 +1,10 @@
 """Find credentials in texts: fixed patterns, and a small character network for the rest.
 
 Three patterns find assignments of a password or key, cloud access keys and
-long hexadecimal strings. Every other long run of key characters that has a
-digit is a candidate. A convolutional network reads each candidate's characters
-with those before it, and adds the candidate where its calibrated probability
-reaches a threshold. The network is trained on the patterns' findings against
+long hexadecimal strings. Every other long run of key characters is a candidate.
+A convolutional network reads each candidate in overlapping windows, with the
+characters before and after them, and adds the candidate where the highest calibrated
+probability reaches a threshold. The network is trained on the patterns' findings against
 the other candidates that don't look like keys. Half of the time the text before a value is
 taken from another candidate, so that the network learns what such values look like
 and not only what introduces them. The threshold is set on findings without their own
@@ -14,8 +14,10 @@ introduction, because the patterns already find those that have one.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -36,7 +38,8 @@ _DIGIT = re.compile(r"[0-9]")
 _UNBROKEN = re.compile(r"[A-Za-z0-9]{12,}")
 _ONE_KIND = re.compile(r"[a-z]+|[A-Z]+|[0-9]+")
 
-BEFORE, VALUE = 24, 40  # characters that the network reads before a candidate, and of it
+BEFORE, VALUE, AFTER = 24, 40, 12  # characters that the network reads before a window, of the candidate, and after that
+STEP = 20  # characters from one window of a candidate to the next
 TRAINING_FINDINGS = 4_000  # of either label
 RECALL = 0.98
 USUAL_THRESHOLD = 0.5
@@ -50,10 +53,12 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
-def candidate_spans(text: str) -> list[tuple[int, int]]:
-    """Runs of at least 12 key characters with a digit among them."""
-    runs = [m.span() for m in _CANDIDATE.finditer(text)]
-    return [(start, end) for start, end in runs if _DIGIT.search(text, start, end)]
+def candidate_spans(text: str, secrets: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """Runs of at least 12 key characters that overlap none of the secrets, which are in order."""
+    starts = [start for start, _, _ in secrets]
+    furthest = list(accumulate((end for _, end, _ in secrets), max, initial=0))
+    runs = (m.span() for m in _CANDIDATE.finditer(text))
+    return [(start, end) for start, end in runs if furthest[bisect_left(starts, end)] <= start]
 
 
 def looks_like_key(value: str) -> bool:
@@ -61,12 +66,22 @@ def looks_like_key(value: str) -> bool:
     return any(_DIGIT.search(run) and 4 * len(_ONE_KIND.findall(run)) > len(run) for run in _UNBROKEN.findall(value))
 
 
-def character_window(text: str, start: int, end: int) -> np.ndarray:
-    """Codes of the characters around a candidate's start: 0 is padding, 1 any non-ASCII character."""
-    before = text[max(0, start - BEFORE):start].rjust(BEFORE, "\0")
-    value = text[start:min(end, start + VALUE)].ljust(VALUE, "\0")
-    codes = np.array([ord(c) for c in before + value])
-    return np.where(codes > 127, 1, codes).astype(np.uint8)
+def character_windows(text: str, spans: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the characters in and around each window of the spans, and the position of each window's span.
+
+    A window has up to VALUE characters of its span; together they cover all of
+    it, and one starts at every long run of letters and digits. Code 0 is
+    padding, 1 any non-ASCII character.
+    """
+    windows = [(start, min(start + VALUE, end), at) for at, (begin, end) in enumerate(spans)
+               for start in sorted({*range(begin, max(begin + 1, end - VALUE + STEP), STEP),
+                                    *(m.start() for m in _UNBROKEN.finditer(text, begin, end))})]
+    start, stop, owner = np.array(windows, dtype=np.int64).reshape(-1, 3).T
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    padded = np.pad(np.where(codes > 127, 1, codes).astype(np.uint8), (BEFORE, VALUE + AFTER))
+    read = padded[start[:, None] + np.arange(BEFORE + VALUE)]
+    read[:, BEFORE:][np.arange(VALUE) >= (stop - start)[:, None]] = 0
+    return np.hstack([read, padded[BEFORE + stop[:, None] + np.arange(AFTER)]]), owner
 
 
 @dataclass
@@ -95,7 +110,7 @@ class CharacterNetwork:
         patches = patches.transpose(0, 1, 3, 2).reshape(len(codes), -1, self.filters.shape[0])
         hidden = np.maximum(patches @ self.filters + self.bias, 0)
         strongest = hidden.argmax(axis=1)
-        pooled = np.hstack([np.take_along_axis(hidden, strongest[:, None], 1)[:, 0], hidden[:, BEFORE:].mean(axis=1),
+        pooled = np.hstack([np.take_along_axis(hidden, strongest[:, None], 1)[:, 0], hidden[:, BEFORE:BEFORE + VALUE].mean(axis=1),
                             np.ones((len(codes), 1))])
         return patches, hidden, strongest, pooled
 
@@ -112,7 +127,7 @@ class CharacterNetwork:
         error = (1 / (1 + np.exp(-np.clip(pooled @ self.output, -50, 50))) - labels) * weights / len(labels)
         n = len(self.bias)
         to_hidden = np.zeros_like(hidden)
-        to_hidden[:, BEFORE:] = (error[:, None] * self.output[n:2 * n])[:, None] / (hidden.shape[1] - BEFORE)
+        to_hidden[:, BEFORE:BEFORE + VALUE] = (error[:, None] * self.output[n:2 * n])[:, None] / VALUE
         rows = np.arange(len(codes))[:, None]
         to_hidden[rows, strongest, np.arange(n)] += error[:, None] * self.output[:n]
         to_hidden *= hidden > 0
@@ -171,14 +186,13 @@ def train_network(codes: np.ndarray, labels: np.ndarray, recall: float = RECALL,
     return network
 
 
-def labelled_windows(text: str) -> tuple[list[np.ndarray], list[np.ndarray]]:
+def labelled_windows(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Character codes of a text's candidates that don't look like secrets, and of the patterns' findings."""
     secrets = pattern_spans(text)
-    others = [(a, b) for a, b in candidate_spans(text) if all(b <= s or e <= a for s, e, _ in secrets)]
+    others = [(a, b) for a, b in candidate_spans(text, secrets) if not looks_like_key(text[a:b])]
     # An assignment's value is what follows its separator.
     values = [(_ASSIGN.match(text, a).start(2) if kind == "assign" else a, b) for a, b, kind in secrets]
-    others = [(a, b) for a, b in others if not looks_like_key(text[a:b])]
-    return [character_window(text, a, b) for a, b in others], [character_window(text, a, b) for a, b in values]
+    return character_windows(text, others)[0], character_windows(text, values)[0]
 
 
 def labelled_findings(docs: DataFrame, text_col: str = "text", findings: int = TRAINING_FINDINGS) -> tuple:
@@ -186,7 +200,7 @@ def labelled_findings(docs: DataFrame, text_col: str = "text", findings: int = T
 
     Those with the lowest hashes are chosen; each task returns no more than that many.
     """
-    width = BEFORE + VALUE
+    width = BEFORE + VALUE + AFTER
     factors = np.random.default_rng(0).integers(1, 1 << 63, width, dtype=np.uint64) | np.uint64(1)
 
     def hashes_of(codes: np.ndarray) -> np.ndarray:
@@ -197,7 +211,7 @@ def labelled_findings(docs: DataFrame, text_col: str = "text", findings: int = T
         for batch in slices(batches):
             found = [labelled_windows(text) for text in batch["text"]]
             for label in (0, 1):
-                codes = np.concatenate([chosen[label], *[w[label] for w in found if len(w[label])]])
+                codes = np.concatenate([chosen[label], *[windows[label] for windows in found]])
                 first = np.unique(hashes_of(codes), return_index=True)[1]
                 chosen[label] = codes[first[:findings]]
         for label, codes in enumerate(chosen):
@@ -215,11 +229,11 @@ def secret_scanner(network: CharacterNetwork | None) -> Callable[[str], list[tup
 
     def scan(text: str) -> list[tuple[int, int, str]]:
         spans = pattern_spans(text)
-        others = [(a, b) for a, b in candidate_spans(text) if all(b <= s or e <= a for s, e, _ in spans)]
-        if network and others:
-            codes = np.stack([character_window(text, a, b) for a, b in others])
+        others = candidate_spans(text, spans) if network else []
+        if others:
+            codes, owner = character_windows(text, others)
             chances = np.concatenate([network.probabilities(codes[i:i + 256]) for i in range(0, len(codes), 256)])
-            spans += [(a, b, "learned") for (a, b), p in zip(others, chances) if p >= network.threshold]
+            spans += [(*others[i], "learned") for i in np.unique(owner[chances >= network.threshold])]
             spans.sort(key=lambda span: (span[0], KINDS.index(span[2])))
         return spans
 

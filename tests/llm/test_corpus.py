@@ -193,10 +193,10 @@ def test_threshold_keeps_keys_without_an_introduction():
     # Invented passwords and keys. The values alone tell nothing, so that a threshold of one half would lose most.
     rng = random.Random(6)
     words, plain = (["".join(rng.choices("abcdefghij0123", k=14)) for _ in range(1_500)] for _ in range(2))
-    windows = [secret_scan.character_window(f"the {'password=' * secret}{word}", 4 + 9 * secret, 18 + 9 * secret)
+    windows = [secret_scan.character_windows(f"the {'password=' * secret}{word}", [(4 + 9 * secret, 18 + 9 * secret)])[0]
                for secret, group in ((1, words[:1_000]), (0, plain)) for word in group]
-    network = secret_scan.train_network(np.stack(windows), np.repeat([1.0, 0.0], [1_000, 1_500]))
-    unseen = np.stack([secret_scan.character_window(f"the {word}", 4, 18) for word in words[1_000:]])
+    network = secret_scan.train_network(np.concatenate(windows), np.repeat([1.0, 0.0], [1_000, 1_500]))
+    unseen = np.concatenate([secret_scan.character_windows(f"the {word}", [(4, 18)])[0] for word in words[1_000:]])
     assert (network.probabilities(unseen) >= network.threshold).mean() > 0.95
 
 
@@ -204,7 +204,29 @@ def test_unlabelled_keys_are_no_counterexamples():
     # Invented keys of kinds that no pattern covers.
     text = "use ghp_16Cz7eQ42Fb92Kc69xT27Lw0c83 or eyJhbGciOiJIUzI1NiIsInR5cCI6IkpXVCJ9 with build-2024-release-notes"
     others, secrets = secret_scan.labelled_windows(text)
-    assert [bytes(w[secret_scan.BEFORE:]).rstrip(b"\0") for w in others] == [b"build-2024-release-notes"] and not secrets
+    assert [bytes(w[secret_scan.BEFORE:]).rstrip(b"\0") for w in others] == [b"build-2024-release-notes"] and not len(secrets)
+
+
+def test_keys_are_found_at_the_end_of_long_paths_and_without_digits():
+    # Invented keys; words in paths are no secrets.
+    rng = random.Random(7)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+    def key() -> str:
+        return "".join(rng.choices(letters + "0123456789" * rng.randrange(2), k=24))
+
+    def path(parts: int) -> str:
+        return "/".join(rng.choice(WORDS) for _ in range(parts))
+
+    found = [secret_scan.labelled_windows(f"{prose(i, 5)} password={key()} {path(4 + i % 20)} {prose(i, 3)}") for i in range(600)]
+    others, secrets = (np.concatenate(windows) for windows in zip(*found))
+    scan = secret_scan.secret_scanner(secret_scan.train_network(
+        np.concatenate([others, secrets]), np.repeat([0.0, 1.0], [len(others), len(secrets)])))
+    long = [f"see {path(15)}/{key()} there" for _ in range(100)]
+    plain = [f"see {path(15)} there" for _ in range(100)]
+    undivided = [f"see {''.join(rng.choices(letters, k=24))} there" for _ in range(100)]
+    assert min(sum(bool(scan(text)) for text in texts) for texts in (long, undivided)) > 90
+    assert sum(bool(scan(text)) for text in plain) < 10
 
 
 def test_overlapping_spans_are_masked_once():
