@@ -26,6 +26,7 @@ LEAST_WORDS = 10
 MOST_REPEATED = 20  # per cent of words
 LEAST_CONTENT = 0.5  # share of words
 TRAINING_DOCUMENTS = 3_000
+RUN = 40  # lines
 FEATURES = ["any", "sentence end", "under five words", "no capitals only", "capitals only", "symbols", "bars",
             "repeated words", "earlier line", "long words", "digits"]
 _SPACES = " \t\n\v\f\r"
@@ -135,7 +136,7 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, documents: int = TRAINING
                    text_col: str = "text", label_col: str = "quality") -> LineField:
     """Learn from the lines of up to ``documents`` documents labelled good or bad.
 
-    Up to 40 lines of each document are learned from. Without labels every line counts as content.
+    Long texts are learned from in runs of RUN lines. Without labels every line counts as content.
     """
     usable = labels.where(may_learn_from(id_col) & F.col(label_col).isNotNull()).select(
         id_col, F.col(label_col).cast("int").alias("label"))
@@ -144,8 +145,10 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, documents: int = TRAINING
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [line_features(text.split("\n"))[0][:40].astype(np.uint8) for text in batch["text"]]
-            yield pd.DataFrame({"features": [f.tobytes() for f in found], "label": batch["label"]})
+            found = [(features[start:start + RUN].astype(np.uint8).tobytes(), label)
+                     for text, label in zip(batch["text"], batch["label"])
+                     for features in [line_features(text.split("\n"))[0]] for start in range(0, len(features), RUN)]
+            yield pd.DataFrame(found, columns=["features", "label"])
 
     rows = sample.select("text", "label").mapInPandas(measure, "features binary, label int").collect()
     return fit_field([(np.frombuffer(r["features"], np.uint8).reshape(-1, len(FEATURES)).astype(float), r["label"])

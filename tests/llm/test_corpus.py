@@ -355,6 +355,15 @@ def test_line_rules_match_plain_counts(spark, odd, empty):
     assert quality_rules.apply_rules(empty, quality_rules.fit_line_field(empty, labels.where("false"))).count() == 0
 
 
+def test_line_rules_learn_from_the_end_of_long_texts(spark):
+    footer = "\n".join(f"* {w} | {w} | #" for w in WORDS * 3)
+    texts = ["\n".join(prose(100 * i + k, 8) for k in range(40)) + "\n" + (footer if i % 4 == 0 else prose(i)) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    field = quality_rules.fit_line_field(docs, docs.selectExpr("doc_id", "int(doc_id % 4 <> 0) AS quality"))
+    content = field.content(quality_rules.line_features(footer.split("\n"))[0])
+    assert not content.any()
+
+
 def test_likeliest_labels_are_those_of_full_search():
     rng = np.random.default_rng(2)
     for _ in range(50):
