@@ -385,6 +385,7 @@ def test_pipeline_drops_masks_and_packs(spark):
     texts |= {i: "BUY NOW!! " * 40 for i in range(360, 420)}
     texts |= {420: texts[7], 421: texts[8] + " extra", 422: f"{prose(422)} password=Zx81kQ99 {prose(423)}", 423: None}
     rows = [(i, t, "en", "made-up", len(t or "")) for i, t in texts.items()]
+    rows.append(rows[9])  # delivered twice
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{folder}/documents.parquet")
     docs.where("doc_id < 420").selectExpr("doc_id", "int(doc_id < 360) AS quality", "int(doc_id BETWEEN 300 AND 359) AS toxic") \
@@ -395,6 +396,7 @@ def test_pipeline_drops_masks_and_packs(spark):
         kept = spark.read.parquet(f"{folder}/{name.replace(' ', '-')}")
         assert kept.columns == docs.columns
     left = {r.doc_id: r for r in kept.collect()}
+    assert kept.count() == len(left)
     assert {*range(300), 422} <= set(left) <= {*range(300), 422, 423}
     assert "Zx81kQ99" not in left[422].text and left[422].n_chars == len(left[422].text)
     packed = corpus_pipeline.STAGES[-1][1](spark, kept, folder)
