@@ -170,7 +170,7 @@ def learned_stems(labelled: DataFrame, text_col: str = "text", label_col: str =
     counts = (rows.mapInPandas(count, "stem string, toxic long, clean long").groupBy("stem")
               .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
               .where((F.col("toxic") > 0) & (part >= 0.6) & (distance >= np.log(1e6))))
-    found = {r["stem"]: r["toxic"] for r in counts.orderBy(F.desc("toxic"), "stem").limit(20_000).collect()}
+    found = {r["stem"]: r["toxic"] for r in counts.collect()}
     # The longest form of a stem that nearly as many documents have says most; longer ones add nothing.
     longer = Counter()
     for stem, n in found.items():

@@ -328,6 +328,14 @@ def test_toxicity_on_documents_kept_from_training(spark, odd, empty):
     assert unlabelled.score("you worthless idiot") > 0.3 > unlabelled.score("a fine day")
 
 
+def test_every_stem_that_passes_is_learned(spark):
+    # Made-up words that only documents labelled toxic have.
+    words = {"".join(letters) for letters in itertools.islice(itertools.product("abcdefgh", repeat=8), 0, 1_050_000, 50)}
+    rows = [(" ".join(words), 1)] * 4 + [("fine", 0)] * 400
+    stems = toxicity.learned_stems(spark.createDataFrame(rows, "text string, toxic int"))
+    assert len(words) == 21_000 and all(any(word[:n] in stems for n in range(4, 9)) for stems in [set(stems)] for word in words)
+
+
 def test_quality_on_documents_kept_from_training(spark, odd, empty):
     docs, labels = labelled(spark, lambda i: ("BUY NOW!! " if i % 8 else "cell | cell2 | ") * 30, "quality")
     model = quality_model.fit_quality(docs, labels)
