@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import run_folder
+from ..session import run_folder, stored
 from . import (byte_bpe, packing, quality_model, quality_rules, secret_scan, set_join, token_counts,
                token_files, toxicity, vector_dedup)
 from .samples import may_learn_from
@@ -100,8 +100,9 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' ids to record files in order of their id, and report what the files hold."""
     target = run_folder(spark, "token-files")
     token_files.write_token_files(documents(spark, folder), tokenizer_file(BYTE_BPE), target)
-    records = token_files.read_token_files(spark, target).select(
-        "doc_id", "file", "first", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    with token_files.few_files_at_once(spark):
+        records = stored(token_files.read_token_files(spark, target).select(
+            "doc_id", "file", "first", "n_tokens", F.crc32("ids").alias("ids_crc32")), "token-records")
     return records.join(token_files.file_starts(spark, target), "file").select(
         "doc_id", (F.col("file_start") + F.col("first")).alias("start"), "n_tokens", "ids_crc32")
 

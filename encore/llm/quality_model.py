@@ -92,7 +92,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DO
         id_col, F.col(label_col).cast("double").alias("label"))
     chosen = sample_rows(usable, documents, id_col)
     sample = (docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col)
-              .select(text_statistics("text").alias("s"), "label").select("s", "s.*", "label").coalesce(4).persist())
+              .select(text_statistics("text").alias("s"), "label").select("s", "s.*", "label").repartition(4).persist())
     try:
         counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
         good, total = counts.get(1.0, 0), sum(counts.values())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .samples import may_learn_from, sample_rows
 from .texts import map_texts
-from .words import WordCache
+from .words import WordCache, kept_for_tasks
 
 WINDOW = 5  # words
 LEAST_WORDS = 10
@@ -31,14 +31,14 @@ FEATURES = ["any", "sentence end", "under five words", "no capitals only", "capi
             "repeated words", "earlier line", "long words", "digits"]
 _SPACES = " \t\n\v\f\r"
 _SYMBOLS = "#*$%&|<>"
-_word_numbers = WordCache(xxhash.xxh3_64_intdigest)
 
 
 def repeated_words(words: list[bytes]) -> int:
     """How many words lie in runs of five that the text has at least twice."""
     if len(words) <= WINDOW:
         return 0
-    numbers = np.array([_word_numbers[word] for word in words], dtype=np.uint64)
+    hashes = kept_for_tasks("word hashes", lambda: WordCache(xxhash.xxh3_64_intdigest))
+    numbers = np.array([hashes[word] for word in words], dtype=np.uint64)
     count = len(words) - WINDOW + 1
     runs = np.zeros(count, dtype=np.uint64)
     for start in range(WINDOW):

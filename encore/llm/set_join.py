@@ -34,7 +34,7 @@ from ..operators.components import connected_components
 from ..session import run_folder
 from .components import link_labels
 from .texts import id_and_text
-from .words import WordCache
+from .words import WordCache, kept_for_tasks
 
 WORDS = 5
 SLOTS = 1 << 20  # counters that estimate how common a shingle is
@@ -43,7 +43,6 @@ BITMAP_WORDS = 8  # of 64 bits, at least; twice as many bits as a set has shingl
 BLOCK = 2048  # sets
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_word_hashes = WordCache(xxhash.xxh3_64_intdigest)
 
 
 def shingles(text: str, words: int = WORDS) -> np.ndarray:
@@ -52,7 +51,8 @@ def shingles(text: str, words: int = WORDS) -> np.ndarray:
     Words are separated by ASCII white space. A text with fewer words is one
     shingle, a text without any has none.
     """
-    found = np.array([_word_hashes[word] for word in text.encode().lower().split()], dtype=np.uint64)
+    hashes = kept_for_tasks("word hashes", lambda: WordCache(xxhash.xxh3_64_intdigest))
+    found = np.array([hashes[word] for word in text.encode().lower().split()], dtype=np.uint64)
     if not len(found):
         return found
     count = max(1, len(found) - words + 1)

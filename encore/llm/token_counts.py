@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import id_and_text, map_texts
-from .words import MAX_WORD, WordCache, split_words, text_encoder
+from .texts import map_texts
+from .words import MAX_WORD, TextEncoder, WordCache, kept_for_tasks, split_words, text_encoder
 
 FREQUENT_WORDS = 4096
 _HELD = 300_000
@@ -30,7 +30,7 @@ def frequent_words(docs: DataFrame, text_col: str = "text", size: int = FREQUENT
     Each task counts every word it reads and hands on its ``size`` most
     frequent ones that occur more than once. An empty table has none.
     """
-    texts = id_and_text(docs, docs.columns[0], text_col).select("text")
+    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()
@@ -61,6 +61,11 @@ def frequent_words(docs: DataFrame, text_col: str = "text", size: int = FREQUENT
     return list(row["words"]) if row else []
 
 
+def _counter_of_rare_words(tokenizer_json: str) -> tuple[TextEncoder, WordCache]:
+    encoder = TextEncoder(tokenizer_json)
+    return encoder, WordCache(lambda word: len(encoder.encode_word(word)) // 4)
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
                  frequent: int = FREQUENT_WORDS) -> DataFrame:
     """Each document's id, n_bytes (UTF-8) and n_tokens, as the ``tokenizers`` library counts them.
@@ -78,8 +83,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
 
     def counter():
         tokenizer, common = shared.value
-        own = text_encoder(tokenizer)
-        rare = _RARE.setdefault(tokenizer, WordCache(lambda word: len(own.encode_word(word)) // 4))
+        own, rare = kept_for_tasks(("counts", tokenizer), lambda: _counter_of_rare_words(tokenizer))
 
         def count(text: str) -> tuple[int, int]:
             size = len(text.encode())
@@ -90,7 +94,3 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         return count
 
     return map_texts(docs, counter, "n_bytes long, n_tokens long", id_col, text_col)
-
-
-# One cache per tokenizer and worker process; it outlives single tasks.
-_RARE: dict[str, WordCache] = {}

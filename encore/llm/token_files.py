@@ -13,6 +13,7 @@ each record's file and offset, so that records can be read in any order.
 
 from __future__ import annotations
 
+import contextlib
 import struct
 import zlib
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ from .texts import id_and_text, slices
 from .words import text_encoder
 
 FILE_BYTES = 8 << 20
+BATCH_BYTES = "8m"
 _FILES_PER_TASK = 1_000_000
 
 
@@ -93,7 +95,26 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
      .select("file", F.col("record").cast("string").alias("value"))
      .write.partitionBy("file").option("lineSep", "\n").text(f"{folder}/records"))
 
-    _records(spark, folder, with_ids=False).drop("ids").write.parquet(f"{folder}/index")
+    with few_files_at_once(spark):
+        _records(spark, folder, with_ids=False).drop("ids").write.parquet(f"{folder}/index")
+
+
+@contextlib.contextmanager
+def few_files_at_once(spark: SparkSession) -> Iterator[None]:
+    """While this lasts, Python workers get a file or two at a time instead of Spark's usual 64 MB.
+
+    Spark reads the setting when an action runs, so that must happen inside.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,6 @@ more carefully, with a pattern that leaves such runs whole.
 
 from __future__ import annotations
 
-import functools
 import re
 import struct
 import unicodedata
@@ -86,9 +85,9 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = byte_letters()
-        self.pieces = WordCache(self._encode_piece, 200_000)
+        self.pieces = WordCache(self._encode_piece, 100_000)
         self.words = WordCache(self.encode_word, 20_000)
-        self.after_space = WordCache(lambda word: self.encode_word(" " + word), 500_000)
+        self.after_space = WordCache(lambda word: self.encode_word(" " + word), 400_000)
 
     def _encode_piece(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1").translate(self.letters)
@@ -113,7 +112,21 @@ class TextEncoder:
         return b"".join([self.words[first], *map(self.after_space.__getitem__, rest)])
 
 
-@functools.lru_cache(maxsize=2)
+_kept: dict = {}
+
+
+def kept_for_tasks(key: object, make: Callable[[], object]):
+    """What ``make`` returned when the process first asked for this key.
+
+    It outlives single tasks, so that they share a cache. Asking for another key
+    drops it: a worker that goes on to another stage holds that stage's cache only.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 def text_encoder(tokenizer_json: str) -> TextEncoder:
-    """The process's encoder for a tokenizer, whose cache outlives single tasks."""
-    return TextEncoder(tokenizer_json)
+    """The process's encoder for a tokenizer."""
+    return kept_for_tasks(("encoder", tokenizer_json), lambda: TextEncoder(tokenizer_json))
