@@ -21,9 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from .texts import map_texts
-from .words import WordCache, split_words
-
-SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+from .words import SPLIT_PATTERN, WordCache, split_words
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:

@@ -63,7 +63,7 @@ def frequent_words(docs: DataFrame, text_col: str = "text", size: int = FREQUENT
 
 def _counter_of_rare_words(tokenizer_json: str) -> tuple[TextEncoder, WordCache]:
     encoder = TextEncoder(tokenizer_json)
-    return encoder, WordCache(lambda word: len(encoder.encode_word(word)) // 4)
+    return encoder, WordCache(lambda word: len(encoder.ids(word)) // 4)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -78,7 +78,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
     encoder = text_encoder(tokenizer_json)
-    lengths = {word: len(encoder.words[word]) // 4 for word in frequent_words(docs, text_col, frequent)}
+    lengths = {word: len(encoder.ids(word)) // 4 for word in frequent_words(docs, text_col, frequent)}
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, lengths))
 
     def counter():

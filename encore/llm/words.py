@@ -1,17 +1,17 @@
-"""Token ids of whole texts through a cache of their space-delimited words.
+"""Token ids of whole texts, and caches for their space-delimited words.
 
 Byte-level tokenizers split a text before they merge bytes, and a space that
 follows or precedes a visible character always starts a new piece. A word with
 the space before it therefore has the same ids wherever it stands, and can be
-encoded once per worker. Only texts with longer runs of white space are cut
+looked up. Only texts with longer runs of white space are cut
 more carefully, with a pattern that leaves such runs whole.
 """
 
 from __future__ import annotations
 
+import json
 import re
-import struct
-import unicodedata
+from array import array
 from collections.abc import Callable
 
 # A space between two white-space characters (or at the end after one) belongs
@@ -21,15 +21,11 @@ _SAFE_CUT = re.compile(r"(?<=\S)(?= )|(?= \S)")
 
 MAX_WORD = 100
 
-# The split pattern of byte-level BPE for words of the Latin scripts, whose
-# characters have the same classes in every version of Unicode.
-_LATIN = [chr(c) for c in range(0x250)]
-_LETTERS = "".join(c for c in _LATIN if unicodedata.category(c).startswith("L"))
-_NUMBERS = "".join(c for c in _LATIN if unicodedata.category(c).startswith("N"))
-_SPACES = r"\t-\r \x85\xa0"
-_LATIN_PIECES = re.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]+"
-    rf"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
+# How byte-level tokenizers split a text before they merge bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# Up to here characters have the same classes in every version of Unicode.
+_NOT_LATIN = re.compile("[^\0-\u024f]")
 
 
 def byte_letters() -> dict[int, str]:
@@ -74,42 +70,37 @@ class WordCache(dict):
 class TextEncoder:
     """Encodes texts with a byte-level ``tokenizers`` file, as its library does.
 
-    ``ids`` returns the ids as little-endian unsigned 32-bit integers. Texts
-    that hold a special token's string go to the library whole, because it
-    cuts them at that string first.
+    ``ids`` returns the ids as little-endian unsigned 32-bit integers. Merging
+    is left to ``tiktoken``, which takes half the time and needs the file's
+    ids to rise in the order of its merges. The file's own library splits texts
+    of other than Latin scripts, and encodes those that hold a special token's string.
     """
 
     def __init__(self, tokenizer_json: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.letters = byte_letters()
-        self.pieces = WordCache(self._encode_piece, 100_000)
-        self.words = WordCache(self.encode_word, 20_000)
-        self.after_space = WordCache(lambda word: self.encode_word(" " + word), 400_000)
-
-    def _encode_piece(self, piece: str) -> bytes:
-        letters = piece.encode().decode("latin-1").translate(self.letters)
-        ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def encode_word(self, word: str) -> bytes:
-        if word.isascii() or max(word) < "\u0250":
-            pieces = _LATIN_PIECES.findall(word)
-        else:
-            parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(word)
-            pieces = [word[start:end] for _, (start, end) in parts]
-        return b"".join(map(self.pieces.__getitem__, pieces))
+        byte_of = {letter: byte for byte, letter in byte_letters().items()}
+        model = json.loads(tokenizer_json)["model"]
+        merged = [model["vocab"]["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the tokenizer's ids don't follow the order of its merges")
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in model["vocab"].items() if token not in self.special}
+        self.merger, self.piece_merger = (
+            tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            for name, pattern in (("texts", SPLIT_PATTERN), ("pieces", "(?s).+")))
 
     def ids(self, text: str) -> bytes:
         if any(mark in text for mark in self.special):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            return struct.pack(f"<{len(ids)}I", *ids)
-        if _INSIDE_RUN.search(text):
-            return b"".join(map(self.words.__getitem__, split_words(text)))
-        first, *rest = text.split(" ")
-        return b"".join([self.words[first], *map(self.after_space.__getitem__, rest)])
+        elif _NOT_LATIN.search(text):
+            pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+            ids = [i for _, (start, end) in pieces for i in self.piece_merger.encode_ordinary(text[start:end])]
+        else:
+            ids = self.merger.encode_ordinary(text)
+        return array("I", ids).tobytes()
 
 
 _kept: dict = {}
