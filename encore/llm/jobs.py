@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder, stored
-from . import (byte_bpe, packing, quality_model, quality_rules, secret_scan, set_join, token_counts,
-               token_files, toxicity, vector_dedup)
+from . import (byte_bpe, fingerprints, lexical_search, packing, quality_model, quality_rules, resampling, secret_scan,
+               set_join, token_counts, token_files, toxicity, vector_dedup)
 from .samples import may_learn_from
 from .texts import tokenizer_file
 
@@ -116,3 +116,35 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding with its number of near copies, their lowest id, and whether it is the one to keep."""
     linked = vector_dedup.near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/benchmark.parquet")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, as first suspects of contamination."""
+    return lexical_search.search(documents(spark, folder), benchmark(spark, folder))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of all documents, drawn by how much their words resemble the benchmark's."""
+    return resampling.resample(documents(spark, folder), benchmark(spark, folder))
+
+
+def fingerprint_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and how like it is to that of an edited copy and of the next document."""
+    docs = documents(spark, folder)
+    lexicon = fingerprints.lexicon(docs)
+    texts = fingerprints.with_edited_texts(docs)
+    made = stored(texts.select(
+        "doc_id", "next", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.parts(F.col("text"), lexicon).alias("own"),
+        fingerprints.parts(F.col("edited"), lexicon).alias("changed")), "fingerprints")
+    following = made.groupBy(F.col("doc_id").alias("next")).agg(F.min("own").alias("following"))
+    own = F.col("own")
+    return made.join(following, "next").select(
+        "doc_id", "n_chars", "edited_sha256", fingerprints.as_text(own).alias("fingerprint"),
+        fingerprints.as_text(F.col("changed")).alias("edited_fingerprint"),
+        fingerprints.likeness(own, F.col("changed")).alias("near_edited"),
+        fingerprints.likeness(own, F.col("following")).alias("near_next"))
