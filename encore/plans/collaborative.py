@@ -11,7 +11,7 @@ of scoring.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import collaborative as CF
@@ -144,10 +144,8 @@ def recommend_top_songs(spark: SparkSession, folder: str, k: int = 10) -> DataFr
                                                              F.col("key").alias("user_key"))
     items = dictionary.where(F.col("kind") == "item").select(F.col("id").alias("item_id"),
                                                              F.col("key").alias("item_key"))
-    named = recs.join(users, "user_key").join(items, "item_key")
-    order = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), F.col("item_id"))
-    return (named.withColumn("position", F.row_number().over(order).cast("int"))
-            .select("user_id", "position", "item_id", "prediction"))
+    # Keys are numbered in the order of ids, so that equal predictions go by song id.
+    return recs.join(users, "user_key").join(items, "item_key").select("user_id", "position", "item_id", "prediction")
 
 
 def collaborative_filter_run(spark: SparkSession, folder: str, model_path: str | None = None

@@ -1,4 +1,4 @@
-"""How listening develops: new songs against repeats, and the reach of songs over time.
+"""How listening develops: new songs against repeats, the reach of songs over time, and songs heard together.
 
 A count of 0 or less is no listening and is left out.
 """
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import lines as L
+from ..operators.co_listening import songs_with_shared_listeners
 from ..sources import play_log as P
 from ..sources import tables
 from . import inputs
@@ -41,3 +42,8 @@ def weekly_song_reach(spark: SparkSession, folder: str) -> DataFrame:
     week = F.date_trunc("week", L.file_date(F.col("file_name"))).cast("date")
     return (heard.groupBy("item_id", week.alias("week_start"))
             .agg(F.count_distinct("user_id").alias("n_listeners")))
+
+
+def songs_heard_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For every song, the ten songs whose listeners overlap most with its own."""
+    return songs_with_shared_listeners(inputs.train_plays(spark, folder).where(F.col("plays") > 0))
