@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import lines as L
+from ..operators.audience import audience_of_ranges, store_days
 from ..operators.co_listening import songs_with_shared_listeners
+from ..session import run_folder
 from ..sources import play_log as P
 from ..sources import tables
 from . import inputs
@@ -47,3 +49,14 @@ def weekly_song_reach(spark: SparkSession, folder: str) -> DataFrame:
 def songs_heard_together(spark: SparkSession, folder: str) -> DataFrame:
     """For every song, the ten songs whose listeners overlap most with its own."""
     return songs_with_shared_listeners(inputs.train_plays(spark, folder).where(F.col("plays") > 0))
+
+
+def audience_by_date_range(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Lines, listeners and songs of every range of listening days, from summaries stored at ``path``.
+
+    The day follows from the file's name, so a late file changes only its own day.
+    """
+    path = path or run_folder(spark, "daily-audience")
+    heard = inputs.plays(spark, folder).where(F.col("plays") > 0)
+    store_days(heard.select(L.file_date(F.col("file_name")).alias("day"), "user_id", "item_id"), path)
+    return audience_of_ranges(spark, path)
