@@ -8,6 +8,7 @@ on length and repetition apply.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -93,17 +94,17 @@ class LineField:
         return np.array(labels[::-1][:len(features)], dtype=bool)
 
 
-def fit_field(texts: list[tuple[np.ndarray, int]], steps: int = 150) -> LineField:
-    """Fit to the features of texts' lines, which all have their text's label.
+def fit_field(texts: list[tuple[np.ndarray, np.ndarray]], steps: int = 150) -> LineField:
+    """Fit to the features and labels of texts' lines.
 
     Climbs the likelihood, with expectations from the forward and backward
     sums over label sequences; texts of equal length are summed together.
     """
     field = LineField(np.zeros(len(FEATURES)), np.zeros((2, 2)))
     groups: dict[int, list] = {}
-    for features, label in texts:
-        groups.setdefault(len(features), []).append((features, label))
-    blocks = [(np.stack([f for f, _ in group]), np.array([label for _, label in group])) for group in groups.values()]
+    for features, labels in texts:
+        groups.setdefault(len(features), []).append((features, labels))
+    blocks = [(np.stack([f for f, _ in group]), np.stack([labels for _, labels in group])) for group in groups.values()]
     lines = sum(f.shape[0] * f.shape[1] for f, _ in blocks)
     moved_w, moved_f = np.zeros_like(field.weights), np.zeros_like(field.follows)
     for _ in range(steps if lines else 0):
@@ -121,17 +122,45 @@ def fit_field(texts: list[tuple[np.ndarray, int]], steps: int = 150) -> LineFiel
                 behind[:, t] = np.logaddexp(later[:, :1] + field.follows[:, 0], later[:, 1:] + field.follows[:, 1])
             total = np.logaddexp(ahead[:, -1, 0], ahead[:, -1, 1])
             expected = np.exp(ahead[:, :, 1] + behind[:, :, 1] - total[:, None])
-            slope_w += np.einsum("nl,nlf->f", labels[:, None] - expected, features)
+            slope_w += np.einsum("nl,nlf->f", labels - expected, features)
             for a in (0, 1):
                 for b in (0, 1):
                     pairs = np.exp(ahead[:, :-1, a] + field.follows[a, b] + score[:, 1:, b] + behind[:, 1:, b] - total[:, None])
-                    slope_f[a, b] += ((labels == a).sum() * (length - 1) if a == b else 0) - pairs.sum()
+                    slope_f[a, b] += ((labels[:, :-1] == a) & (labels[:, 1:] == b)).sum() - pairs.sum()
         moved_w, moved_f = 0.9 * moved_w + slope_w / lines, 0.9 * moved_f + slope_f / lines
         field.weights += 0.5 * moved_w
         field.follows += 0.5 * moved_f
     return field
 
 
+def unusual_lines(good: list[np.ndarray], bad: list[np.ndarray]) -> list[np.ndarray]:
+    """For each text of ``bad``, which lines look as lines of good texts rarely do.
+
+    Lines are alike if their features are. In a text without any such line, all are taken.
+    """
+    usual, unusual = (Counter(line.tobytes() for features in texts for line in features) for texts in (good, bad))
+    share = (usual.total() + 1) / (unusual.total() + 1)
+    found = [np.array([unusual[line.tobytes()] * share > 2 * usual[line.tobytes()] for line in features]) for features in bad]
+    return [lines if lines.any() else ~lines for lines in found]
+
+
+def fit_partly_labelled(texts: list[tuple[np.ndarray, int]], rounds: int = 2) -> LineField:
+    """Fit to the features of texts' lines where only the texts are labelled, good or bad.
+
+    Lines of good texts are content. Those of bad texts may be either: they start
+    as boilerplate where good texts rarely have such lines, and each round labels them anew by the
+    last fit. A text that would lose all its boilerplate keeps the labels that it had.
+    """
+    good, bad = ([features for features, label in texts if label == kind] for kind in (1, 0))
+    content = [~lines for lines in unusual_lines(good, bad)]
+    for _ in range(rounds):
+        field = fit_field([(features, np.ones(len(features))) for features in good] +
+                          [(features, labels.astype(float)) for features, labels in zip(bad, content)])
+        found = [field.content(features) for features in bad]
+        content = [new if not new.all() else old for new, old in zip(found, content)]
+    return field
+
+
 def fit_line_field(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS, id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "quality") -> LineField:
     """Learn from the lines of up to ``documents`` documents labelled good or bad.
@@ -151,8 +180,9 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, documents: int = TRAINING
             yield pd.DataFrame(found, columns=["features", "label"])
 
     rows = sample.select("text", "label").mapInPandas(measure, "features binary, label int").collect()
-    return fit_field([(np.frombuffer(r["features"], np.uint8).reshape(-1, len(FEATURES)).astype(float), r["label"])
-                      for r in sorted(rows, key=lambda r: (bytes(r["features"]), r["label"])) if r["features"]])
+    return fit_partly_labelled([
+        (np.frombuffer(r["features"], np.uint8).reshape(-1, len(FEATURES)).astype(float), r["label"])
+        for r in sorted(rows, key=lambda r: (bytes(r["features"]), r["label"])) if r["features"]])
 
 
 def apply_rules(docs: DataFrame, field: LineField, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -372,6 +372,21 @@ def test_line_rules_learn_from_the_end_of_long_texts(spark):
     assert not content.any()
 
 
+def test_footer_of_a_good_text_is_boilerplate(spark):
+    footer = "\n".join(f"{w.upper()} | MENU | #" for w in WORDS[:4])
+    texts = ["\n".join([*(prose(50 * i + k, 8) for k in range(6)), *([footer] * 4 if i % 4 == 0 else [])]) for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    field = quality_rules.fit_line_field(docs, docs.selectExpr("doc_id", "int(doc_id % 4 <> 0) AS quality"))
+    row = quality_rules.apply_rules(spark.createDataFrame([(0, "\n".join([*(prose(k, 20) for k in range(9)), footer]))],
+                                                          "doc_id long, text string"), field).first()
+    assert 0.5 < row.content_share < 1 and row.kept
+
+
+def test_token_counts_need_no_id_in_the_first_column(spark):
+    docs = spark.createDataFrame([("one two", 3)], "text string, doc_id long")
+    assert tuple(token_counts.count_tokens(docs, TOKENIZER).first()) == (3, 7, 2)
+
+
 def test_likeliest_labels_are_those_of_full_search():
     rng = np.random.default_rng(2)
     for _ in range(50):
