@@ -11,6 +11,7 @@ from ..operators import metrics as M
 from ..operators import splits as S
 from ..operators.quality import with_global_position
 from ..session import run_folder
+from ..sources import play_log as P
 from ..sources import text
 from . import inputs
 
@@ -75,6 +76,25 @@ def content_fill_job(spark: SparkSession, folder: str, out_path: str | None = No
     return text.read_ratings_tsv(spark, path)
 
 
+def fill_ratings_from_files(spark: SparkSession, train_path: str, test_path: str, clusters: DataFrame,
+                            out_path: str | None = None) -> DataFrame:
+    """Fill the ratings of plain text test files from training files, and write them as such a file themselves.
+
+    ``clusters`` has song_id and cluster. A listener's first rating of a song is the first in
+    file order: by path, then line. Test lines without a cluster or a new rating are left out.
+    """
+    path = out_path or run_folder(spark, "filled-ratings")
+
+    def rows(files: str) -> DataFrame:
+        plays = P.parse_lines(text.read_text_lines(spark, files), keep=["line_no"])
+        return C.append_cluster(plays.withColumnRenamed("plays", "rating"), clusters)
+
+    filled = C.content_fill(C.mask_ratings(rows(test_path)), rows(train_path), order_cols=("line_no",))
+    text.write_ratings_tsv(filled.where(F.col("rating").isNotNull() & F.col("cluster").isNotNull())
+                           .select("user_id", "item_id", "rating"), path)
+    return text.read_ratings_tsv(spark, path)
+
+
 def content_fill_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many held-out rows each content rule answers, and for how many listeners."""
     filled = content_fill_ratings(spark, folder)
