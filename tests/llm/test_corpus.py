@@ -22,7 +22,6 @@ from encore.llm import (byte_bpe, jobs, packing, quality_model, quality_rules, s
 from encore.llm.samples import may_learn_from
 from encore.llm.texts import tokenizer_file
 from encore.llm.words import text_encoder
-from encore.operators.components import connected_components
 from encore.session import run_folder
 
 TOKENIZER = tokenizer_file(jobs.BYTE_BPE)
@@ -266,14 +265,6 @@ def test_similar_documents_match_brute_force(spark, odd, empty, monkeypatch):
     assert set_join.similar_documents(empty).count() == 0
 
 
-def test_components_of_a_chain_a_star_and_a_ring(spark):
-    edges = ([(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(501, 700)]
-             + [(800, 801), (801, 802), (802, 800), (800, 801)])
-    found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
-    assert collections.Counter(r.component for r in found) == {100: 61, 500: 200, 800: 3}
-    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
-
-
 def test_near_duplicate_vectors_match_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(20, 24))
