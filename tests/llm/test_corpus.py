@@ -8,7 +8,6 @@ from __future__ import annotations
 import base64
 import collections
 import itertools
-import os
 import random
 import re
 import zlib

@@ -11,7 +11,6 @@ import zlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from encore.llm import fingerprints, jobs, lexical_search, resampling
 
