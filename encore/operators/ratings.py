@@ -43,8 +43,14 @@ def normalize_ratings(plays: DataFrame, by: Sequence[str] = ("user_id",),
     by = list(by)
     plays = stored(plays, "plays")
     maxes = stored(plays.groupBy(*by).agg(F.greatest(F.max(plays_col), F.lit(0.0)).alias("__max_plays")), "maxima")
-    out = (plays.join(maxes, by, "inner")
-           .withColumn(rating_col, F.try_divide(F.col(plays_col) * 10.0, F.col("__max_plays"))))
+    return rate_by_maxima(plays, maxes, by, "__max_plays", plays_col, rating_col)
+
+
+def rate_by_maxima(plays: DataFrame, maxima: DataFrame, by: Sequence[str] = ("user_id",), max_col: str = "max_plays",
+                   plays_col: str = "plays", rating_col: str = "rating") -> DataFrame:
+    """Adds ``rating``, given each group's maximum (one row per group, never below 0)."""
+    out = (plays.join(maxima, list(by), "inner")
+           .withColumn(rating_col, F.try_divide(F.col(plays_col) * 10.0, F.col(max_col))))
     return out.select(*plays.columns, rating_col)
 
 

@@ -10,6 +10,8 @@ of scoring.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +22,12 @@ from ..operators import ids as I
 from ..operators import metrics as M
 from ..operators import ratings as R
 from ..operators import splits as S
+from ..operators.intervals import error_intervals
 from ..session import run_folder, stored
 from ..sources import play_log as P
 from ..sources import tables
 from . import inputs
+from .ratings import rated_play_files
 
 KINDS = {"user": "user_id", "item": "item_id"}
 RANK, REG, ITERS, SEED = 8, 1.0, 10, CF.DEFAULT_SEED
@@ -113,16 +117,16 @@ def grid_rows(spark: SparkSession, folder: str) -> list[dict]:
     return [r.asDict() for r in tables.tuning_grid(spark, folder).orderBy("grid_pos").collect()]
 
 
-def tune(spark: SparkSession, folder: str, work: str):
-    """Grid search on the training split: (scores, best model, dictionary, train part)."""
-    rated = (S.with_bucket(train_ratings(spark, folder)).select("user_id", "item_id", "rating", "bucket")
+def tune(ratings: DataFrame, grid: list[dict], work: str):
+    """Grid search on training ratings: (scores, best model, dictionary, train part)."""
+    rated = (S.with_bucket(ratings).select("user_id", "item_id", "rating", "bucket")
              .persist(StorageLevel.MEMORY_AND_DISK))
     fit_part = rated.where(F.col("bucket") >= 10)
     dictionary = dictionary_for(rated, f"{work}/dictionary")
     train = encoded(fit_part, dictionary)
     validation = encoded(rated.where(F.col("bucket") < 10), dictionary)
     try:
-        scores, models = CF.grid_search(train, validation, grid_rows(spark, folder), SEED)
+        scores, models = CF.grid_search(train, validation, grid, SEED)
     finally:
         rated.unpersist()
     best = next(iter(models.values())) if models else None
@@ -131,7 +135,7 @@ def tune(spark: SparkSession, folder: str, work: str):
 
 def als_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Validation error of one ALS model per grid candidate, and the winner."""
-    scores, _, _, _ = tune(spark, folder, run_folder(spark, "als-grid"))
+    scores, _, _, _ = tune(train_ratings(spark, folder), grid_rows(spark, folder), run_folder(spark, "als-grid"))
     return scores.select("grid_pos", "rank", "reg_param", "max_iter", "val_n", "val_mse",
                          "is_best").orderBy("grid_pos")
 
@@ -165,13 +169,8 @@ def collaborative_filter_run(spark: SparkSession, folder: str, model_path: str |
     counts = (R.rating_stats(train).withColumn("split", F.lit("train"))
               .unionByName(R.rating_stats(test).withColumn("split", F.lit("test"))))
     counts.write.mode("overwrite").parquet(f"{work}/split_counts")
-    scores, best, dictionary, _ = tune(spark, folder, work)
-    if best is None:
-        raise RuntimeError("no grid candidate produced a finite validation error")
-    CF.save_model(best, model_path)
-    loaded = CF.load_model(model_path)
-    if not same_factors(best, loaded):
-        raise RuntimeError("the reloaded model predicts differently from the saved one")
+    scores, best, dictionary, _ = tune(train, grid_rows(spark, folder), work)
+    loaded = saved_and_reloaded(best, model_path)
     scored = CF.predict(loaded, encoded(test, dictionary))
     best_row = scores.where("is_best").first()
     metrics = M.error_metrics(scored, "rating", "prediction")
@@ -181,6 +180,41 @@ def collaborative_filter_run(spark: SparkSession, folder: str, model_path: str |
     return out, spark.read.parquet(f"{work}/split_counts")
 
 
+def saved_and_reloaded(model, path: str):
+    """Save a tuned model, replacing any earlier one at ``path``, and return it as read from there."""
+    if model is None:
+        raise RuntimeError("no grid candidate produced a finite validation error")
+    CF.save_model(model, path)
+    loaded = CF.load_model(path)
+    if not same_factors(model, loaded):
+        raise RuntimeError("the reloaded model predicts differently from the saved one")
+    return loaded
+
+
+def train_from_play_files(spark: SparkSession, train_path: str, test_path: str, model_path: str | None = None,
+                          reg_params: Sequence[float] = (1.0, 10.0, 5.0)) -> DataFrame:
+    """Tune, test and save a model, from plain text play files alone.
+
+    Each path names the files of one split. Ratings are normalised within their split, and listeners
+    without plays are left out. One model per regularisation in ``reg_params`` learns from the
+    training ratings outside the 10% validation sample; the one with the lowest validation
+    error is saved to ``model_path``, reloaded and scored on the test ratings. One row: counts of
+    both splits, the choice and its validation error, and the test errors.
+    """
+    work = run_folder(spark, "play-file-model")
+    rated = stored(inputs.rated(rated_play_files(spark, train_path, test_path)), "ratings")
+    splits = {split: rated.where(F.col("split") == split) for split in ("train", "test")}
+    grid = [{"grid_pos": i, "rank": RANK, "reg_param": reg, "max_iter": ITERS} for i, reg in enumerate(reg_params)]
+    scores, best, dictionary, _ = tune(splits["train"], grid, work)
+    loaded = saved_and_reloaded(best, model_path or f"{work}/best-model")
+    errors = M.error_metrics(CF.predict(loaded, encoded(splits["test"], dictionary)), columns=("n", "mse", "rmse", "mae"))
+    out = scores.where("is_best").select("reg_param", "val_n", "val_mse").crossJoin(errors)
+    for split in ("test", "train"):
+        counts = R.rating_stats(splits[split]).toDF(f"{split}_ratings", f"{split}_users", f"{split}_songs")
+        out = counts.crossJoin(out)
+    return out
+
+
 def same_factors(model, other) -> bool:
     """True when both models hold identical factors, so they predict identically."""
     for a, b in ((model.userFactors, other.userFactors), (model.itemFactors, other.itemFactors)):
@@ -204,9 +238,12 @@ def content_filled_pairs(train: DataFrame, test: DataFrame, clusters: DataFrame)
             .select("user_id", "item_id", "rating"))
 
 
-def hybrid_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Plain ALS against ALS trained with content-filled test pairs added,
-    both scored on the same held-out rows."""
+def hybrid_predictions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(training ratings, test ratings with the predictions of two models in columns named like them).
+
+    'als' learns from the training ratings, 'content_enhanced' also from content-filled test
+    pairs. Test ratings count if the training ratings have their listener and song.
+    """
     work = run_folder(spark, "hybrid")
     train = stored(train_ratings(spark, folder), "train")
     test = stored(inputs.rated(test_ratings(spark, folder)), "test")
@@ -216,15 +253,29 @@ def hybrid_comparison(spark: SparkSession, folder: str) -> DataFrame:
     dictionary = dictionary_for(augmented, f"{work}/dictionary")
     known_users = train.select("user_id").distinct()
     known_items = train.select("item_id").distinct()
-    scored_rows = encoded(test.join(known_users, "user_id", "left_semi").join(known_items, "item_id", "left_semi"),
-                          dictionary)
-    results = []
+    scored = encoded(test.join(known_users, "user_id", "left_semi").join(known_items, "item_id", "left_semi"),
+                     dictionary)
     for method, rows in (("als", base), ("content_enhanced", augmented)):
         model = CF.fit_als(encoded(rows, dictionary), RANK, REG, ITERS, SEED)
-        scored = CF.predict(model, scored_rows)
-        results.append(M.error_metrics(scored, "rating", "prediction", ("n", "rmse", "mae"))
-                       .withColumn("method", F.lit(method)))
-    return results[0].unionByName(results[1]).select("method", "n", "rmse", "mae")
+        scored = CF.predict(model, scored, prediction_col=method)
+    return train, scored
+
+
+def hybrid_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Plain ALS against ALS trained with content-filled test pairs added,
+    both scored on the same held-out rows."""
+    scored = stored(hybrid_predictions(spark, folder)[1].select("rating", "als", "content_enhanced"), "predictions")
+    plain, enhanced = (M.error_metrics(scored, "rating", method, ("n", "rmse", "mae")).withColumn("method", F.lit(method))
+                       for method in ("als", "content_enhanced"))
+    return plain.unionByName(enhanced).select("method", "n", "rmse", "mae")
+
+
+def method_error_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out errors of both models and of the listener's mean rating, with 95% intervals, to tell
+    whether they differ by more than chance."""
+    train, scored = hybrid_predictions(spark, folder)
+    means = stored(train.groupBy("user_id").agg(F.avg("rating").alias("user_mean")), "listener-means")
+    return error_intervals(scored.join(means, "user_id"), ("als", "content_enhanced", "user_mean"), baseline="als")
 
 
 def als_fixed_start(spark: SparkSession, folder: str, rank: int = 4, reg_param: float = REG,

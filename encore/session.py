@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library relies on: adaptive execution re-plans joins at run
@@ -80,6 +83,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def in_parallel(spark: SparkSession, job: Callable, arguments: Iterable, at_once: int) -> Iterator:
+    """Results of ``job`` for each argument, in their order; up to ``at_once`` run side by side.
+
+    For a few jobs that each leave much of a cluster idle. The first error ends the iteration.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        yield from pool.map(inheritable_thread_target(spark)(job), arguments)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
