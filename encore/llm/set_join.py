@@ -8,11 +8,11 @@ Exact, and without pairs of documents as rows:
    shingle has a list of the sets that start with it.
 3. All sets of a list meet at the list's lowest id, the leader. Sets that share
    several lists with the same leader meet once, with the lowest position at which they do.
-4. Where sets meet, pairs are skipped whose sizes, positions or bitmaps show
-   that they can't be similar. The other sets' texts are read again.
-5. Each set is compared once with a reference set among them. What two sets
-   have in common follows from what each has in common with the reference,
-   up to a few shingles outside it; pairs which that leaves open are compared in full.
+4. These lists are in order of size and position, and skipped in blocks that hold
+   no similar sets by these two. Bitmaps rule out most other pairs. The texts of the sets that
+   are left are read again.
+5. What a set has in common with the others there follows from the answers of the
+   closest set that has them already, corrected by the few shingles in which the two differ.
 6. Two sets that meet at several leaders count at the lowest one only. Tasks return
    each set's number of links and one edge to the lowest set that it is connected with there.
 
@@ -27,11 +27,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from ..session import run_folder
+from ..session import run_folder, stored
 from .components import link_labels
 from .texts import id_and_text
 from .words import WordCache, kept_for_tasks
@@ -41,6 +41,8 @@ SLOTS = 1 << 20  # counters that estimate how common a shingle is
 _CHUNK = 1 << 14
 BITMAP_WORDS = 8  # of 64 bits, at least; twice as many bits as a set has shingles
 BLOCK = 2048  # sets
+LIST_BLOCK = 64  # sets that are skipped together
+_ENTRIES = 1 << 20  # of lists, read at once
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -165,7 +167,11 @@ def document_sets(docs: DataFrame, slots: np.ndarray, words: int) -> DataFrame:
 
 
 def meetings(classes: DataFrame) -> DataFrame:
-    """Which sets meet at which leader: id, leader, and the lowest position at which they do."""
+    """Which sets meet at which leader: id, leader, and the lowest position at which they do.
+
+    A shingle's leader is stored before the sets are joined with it, so that the many sets that share a
+    passage can be split among tasks.
+    """
 
     def lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -174,11 +180,10 @@ def meetings(classes: DataFrame) -> DataFrame:
                                 "id": np.repeat(batch["id"].to_numpy(), [len(x) for x in tokens]),
                                 "position": np.concatenate([np.empty(0, np.int64), *[np.arange(len(x)) for x in tokens]])})
 
-    same = Window.partitionBy("shingle")
     listed = classes.select("id", "first").mapInPandas(lists, "shingle long, id long, position int")
-    return (listed.select("id", "position", F.min("id").over(same).alias("leader"),
-                          F.count("id").over(same).alias("sets"))
-            .where("sets > 1").groupBy("id", "leader").agg(F.min("position").alias("position")))
+    leaders = stored(listed.groupBy("shingle").agg(F.min("id").alias("leader"), F.count("*").alias("sets"))
+                     .where("sets > 1").drop("sets"), "lists")
+    return listed.join(leaders, "shingle").groupBy("id", "leader").agg(F.min("position").alias("position"))
 
 
 def in_blocks(members: DataFrame, folder: str) -> DataFrame:
@@ -214,21 +219,29 @@ def at_each_meeting(dealt: DataFrame, function: Callable[[pd.DataFrame], pd.Data
 
 
 def possible_partners(sizes: np.ndarray, positions: np.ndarray, bitmaps: list[np.ndarray]) -> np.ndarray:
-    """Which sets may be similar to another one here, by sizes, positions and bitmaps; blocks of the list are skipped."""
-    order = np.argsort(sizes, kind="stable")
-    sizes, reach, bitmaps = sizes[order], (sizes - positions)[order], [bitmaps[i] for i in order]
+    """Which sets may be similar to another one of a list.
+
+    The list is in order of size, in steps of a tenth, then of position. What two sets have in common
+    starts at their positions, so a block of late positions is skipped as a whole for most others.
+    """
+    step = np.floor(np.log(sizes) / np.log(1.1))
+    order = np.lexsort((positions, step))
+    step, sizes, reach, bitmaps = step[order], sizes[order], (sizes - positions)[order], [bitmaps[i] for i in order]
+    starts = np.flatnonzero((np.arange(len(order)) - np.searchsorted(step, step)) % LIST_BLOCK == 0)
+    stops = np.r_[starts[1:], len(order)]
+    smallest, farthest = np.minimum.reduceat(sizes, starts), np.maximum.reduceat(reach, starts)
     found = np.zeros(len(order), dtype=bool)
-    for start in range(0, len(order), 128):
-        stop = min(start + 128, len(order))
-        end = np.searchsorted(sizes, sizes[stop - 1] * 5 // 4, side="right")  # larger sets can't be similar
-        a, b = slice(start, stop), slice(start, end)
-        total = sizes[a, None] + sizes[None, b]
-        possible = 9 * np.minimum(reach[a, None], reach[None, b]) >= 4 * total
-        possible &= np.arange(start, stop)[:, None] < np.arange(start, end)[None]
-        i, j = np.nonzero(possible)
+    for block, (start, stop) in enumerate(zip(starts, stops)):
+        open_blocks = block + np.flatnonzero(similar(np.minimum(farthest[block], farthest[block:]), smallest[block], smallest[block:]))
+        if not len(open_blocks):
+            continue
+        a = np.arange(start, stop)[:, None]
+        b = np.concatenate([np.arange(starts[i], stops[i]) for i in open_blocks])[None]
+        i, j = np.nonzero(similar(np.minimum(reach[a], reach[b]), sizes[a], sizes[b]) & (a < b))
+        i, j = a[i, 0], b[0, j]
         if len(i):
-            near = 9 * differing_bits(bitmaps[start:end], i, j) <= total[i, j]
-            found[start + i[near]] = found[start + j[near]] = True
+            near = 9 * differing_bits(bitmaps, i, j) <= sizes[i] + sizes[j]
+            found[i[near]] = found[j[near]] = True
     return order[found]
 
 
@@ -247,53 +260,64 @@ def shared_groups(bits: np.ndarray, first: np.ndarray, second: np.ndarray) -> np
     return shared
 
 
-def similar_pairs(sets: list[np.ndarray], elsewhere: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of all similar pairs, the lower one first, but for pairs that share a group in ``elsewhere``.
+def common_elements(sets: list[np.ndarray]) -> tuple[np.ndarray, int]:
+    """How many elements every two different sets have in common, and how many list entries were read for it.
 
-    The reference is the set whose shingles are the most widespread here.
+    Each element has a list of the sets that hold it. The next set is always the one closest to
+    a finished set. It takes over that set's answers, and only the lists of elements that one of
+    the two lacks are read to correct them. A set unlike all finished ones starts from the empty set.
     """
+    count = len(sets)
+    owner = np.repeat(np.arange(count), [len(s) for s in sets])
+    element, lengths = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
+    shared = lengths[element] > 1
+    owner, element = owner[shared], element[shared]
+    lists = owner[np.argsort(element, kind="stable")]
+    lengths = np.where(lengths > 1, lengths, 0)
+    starts = np.cumsum(lengths) - lengths
+    sizes = np.bincount(owner, minlength=count)
+    held = [*np.split(element, np.cumsum(sizes)[:-1]), element[:0]]
+
+    def holders(elements: np.ndarray) -> np.ndarray:
+        """How many of these elements each set has."""
+        total = np.zeros(count, dtype=np.int64)
+        for part in np.array_split(elements, 1 + int(lengths[elements].sum()) // _ENTRIES):
+            long = lengths[part]
+            entries = np.repeat(starts[part] - np.cumsum(long) + long, long) + np.arange(long.sum())
+            total += np.bincount(lists[entries], minlength=count)
+        return total
+
+    common = np.zeros((count + 1, count), dtype=np.int32)  # the last row is the empty set's
+    closest, apart = np.full(count, count), sizes.copy()
+    waiting = np.ones(count, dtype=bool)
+    differs = np.zeros(len(lengths), dtype=np.int8)
+    read = 0
+    for _ in range(count):
+        at = int(np.argmin(np.where(waiting, apart, np.iinfo(np.int64).max)))
+        own, known = held[at], held[closest[at]]
+        differs[own] += 1
+        differs[known] -= 1
+        more, fewer = own[differs[own] > 0], known[differs[known] < 0]
+        differs[own] = differs[known] = 0
+        common[at] = common[closest[at]] + holders(more) - holders(fewer)
+        read += int(lengths[more].sum() + lengths[fewer].sum())
+        waiting[at] = False
+        distance = sizes + sizes[at] - 2 * common[at]
+        closer = distance < apart
+        closest[closer], apart[closer] = at, distance[closer]
+    return common[:count], read
+
+
+def similar_pairs(sets: list[np.ndarray], elsewhere: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all similar pairs, the lower one first, but for pairs that share a group in ``elsewhere``."""
     sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    tokens, at, spread = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    reference = sets[int(np.argmax(np.bincount(owner, spread[at] - 1.0)))]
-    place = np.searchsorted(reference, tokens).clip(max=len(reference) - 1)
-    inside = reference[place] == tokens
-    shared = np.zeros((len(sets), -(-len(reference) // 64) * 64), dtype=np.uint8)
-    kept = inside[at]
-    shared[owner[kept], place[at][kept]] = 1
-    shared_bits = np.packbits(shared, axis=1).view(np.uint64)
-    own = sizes - shared.sum(axis=1, dtype=np.int64)
-    rest = np.stack([bitmap(s[reference[np.searchsorted(reference, s).clip(max=len(reference) - 1)] != s], BITMAP_WORDS) for s in sets])
-    outside = ~kept & (spread[at] > 1)  # shingles that sets may share besides the reference's
-    outside_owner, outside_token = owner[outside], at[outside]
-
-    for start in range(0, len(sets), 64):
-        a, b = slice(start, start + 64), slice(start, None)
-        least = np.zeros((len(sizes[a]), len(sizes[b])), dtype=np.int64)
-        apart = np.zeros_like(least)
-        for word in range(shared_bits.shape[1]):
-            least += np.bitwise_count(shared_bits[a, word, None] & shared_bits[None, b, word])
-        for word in range(BITMAP_WORDS):
-            apart += np.bitwise_count(rest[a, word, None] ^ rest[None, b, word])
-        most = least + np.minimum(np.minimum(own[a, None], own[None, b]), (own[a, None] + own[None, b] - apart) // 2)
-        i, j = np.nonzero(np.triu(similar(most, sizes[a, None], sizes[None, b]), 1))
-        common = least[i, j]
-        i, j = i + start, j + start
+    common = common_elements(sets)[0]
+    for start in range(0, len(sets), 256):
+        part = slice(start, start + 256)
+        i, j = np.nonzero(np.triu(similar(common[part], sizes[part, None], sizes[None]), start + 1))
+        i += start
         here = shared_groups(elsewhere, i, j) == 0
-        i, j, common = i[here], j[here], common[here]
-        left = np.flatnonzero(~similar(common, sizes[i], sizes[j]))
-        if len(left):
-            low, high = np.searchsorted(outside_owner, [start, start + 64])
-            open_tokens = np.unique(outside_token[low:high][np.isin(outside_owner[low:high], i[left])])
-            for part in np.array_split(open_tokens, 1 + len(open_tokens) // _CHUNK):
-                column = np.full(len(tokens), -1)
-                column[part] = np.arange(len(part))
-                columns = column[outside_token]
-                held = columns >= 0
-                bits = membership_bits(outside_owner[held], columns[held], len(sets))
-                common[left] += shared_groups(bits, i[left], j[left])
-        linked = similar(common, sizes[i], sizes[j])
-        yield i[linked], j[linked]
+        yield i[here], j[here]
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS) -> DataFrame:
