@@ -42,9 +42,16 @@ class ItemPart:
         self.block_items = block_items
         self.lengths = np.sqrt((vectors ** 2).sum(axis=1)) * (1 + 1e-9)
 
-    def improve(self, users: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """Update the users' best ids and scores (rows, best first) in place; how many items each user was scored with."""
+    def improve(self, users: np.ndarray, ids: np.ndarray, scores: np.ndarray, barred: list[np.ndarray | None]) -> np.ndarray:
+        """Update the users' best ids and scores (rows, best first) in place; how many items each user was scored with.
+
+        ``barred`` has the places in this part of the items that each user mustn't get.
+        """
         k = ids.shape[1]
+        places = [np.zeros(0, dtype=np.int64) if some is None else np.asarray(some, dtype=np.int64) for some in barred]
+        barred_users, places = np.repeat(np.arange(len(users)), [len(some) for some in places]), np.concatenate(places)
+        by_place = np.argsort(places, kind="stable")
+        barred_users, places = barred_users[by_place], places[by_place]
         lengths, scored = np.sqrt((users ** 2).sum(axis=1)), np.zeros(len(users), dtype=np.int64)
         for start in self.starts:
             open_users = np.flatnonzero(lengths * self.lengths[start] >= scores[:, -1])
@@ -52,6 +59,11 @@ class ItemPart:
                 break
             block = slice(start, start + self.block_items)
             new = dot_products(users[open_users], self.vectors[block])
+            here = slice(*np.searchsorted(places, (block.start, block.stop)))
+            rows = np.full(len(users), -1)
+            rows[open_users] = np.arange(len(open_users))
+            rows = rows[barred_users[here]]
+            new[rows[rows >= 0], places[here][rows >= 0] - start] = -np.inf
             scored[open_users] += new.shape[1]
             all_scores = np.concatenate([scores[open_users], new], axis=1)
             all_ids = np.concatenate([ids[open_users], np.broadcast_to(self.ids[block], new.shape)], axis=1)
@@ -64,11 +76,13 @@ class ItemPart:
 
 
 def top_products(users: DataFrame, items: DataFrame, k: int = 10, block_items: int = BLOCK_ITEMS,
-                 part_values: int = PART_VALUES) -> DataFrame:
+                 part_values: int = PART_VALUES, barred: DataFrame | None = None) -> DataFrame:
     """Each user's ``k`` items: user, scored, and best, an array of (item, score), the highest score first.
 
     Both tables have a unique integer ``id`` and ``features``, arrays of one length. Equal
     scores are ordered by item. ``scored`` is the number of items that the user was scored with.
+    ``barred`` has distinct rows of user and item that stay off the user's list. A task holds those of
+    a user for one part of the items at a time.
     """
     spark = users.sparkSession
     first = items.select(F.size("features")).first()
@@ -82,6 +96,9 @@ def top_products(users: DataFrame, items: DataFrame, k: int = 10, block_items: i
     schema = "user long, features array<float>, scored long, items array<long>, scores array<double>"
     left = users.select(F.col("id").cast("long").alias("user"), "features", F.lit(0).cast("long").alias("scored"),
                         F.expr("cast(array() as array<long>)").alias("items"), F.expr("cast(array() as array<double>)").alias("scores"))
+    if barred is not None:
+        tasks = 4 * spark.sparkContext.defaultParallelism
+        barred = stored(barred.join(placed.select(F.col("id").alias("item"), "place"), "item").select("user", "place"), "barred-places")
     done = []
     for start in range(0, placed.count(), part_items):
         rows = placed.where(F.col("place").between(start + 1, start + part_items)).orderBy("place").collect()
@@ -95,12 +112,19 @@ def top_products(users: DataFrame, items: DataFrame, k: int = 10, block_items: i
                     ids, scores = np.full((len(some), k), -1, dtype=np.int64), np.full((len(some), k), -np.inf)
                     for row, (known, reached) in enumerate(zip(some["items"], some["scores"])):
                         ids[row, :len(known)], scores[row, :len(known)] = known, reached
-                    some["scored"] += part.value.improve(np.stack(some["features"]).astype(np.float64), ids, scores)
-                    some["items"] = [row[row >= 0] for row in ids]
+                    some["scored"] += part.value.improve(np.stack(some["features"]).astype(np.float64), ids, scores, list(some.pop("barred")))
+                    some["items"] = [row[np.isfinite(reached)] for row, reached in zip(ids, scores)]
                     some["scores"] = [row[np.isfinite(row)] for row in scores]
                     yield some
 
-        improved = stored(left.mapInPandas(improve, schema), "top-products")
+        if barred is None:
+            listed = left.withColumn("barred", F.expr("cast(null as array<int>)"))
+        else:
+            # A fixed number of partitions: the rows are small, but each takes much work.
+            places = (barred.where(F.col("place").between(start + 1, start + part_items)).repartition(tasks, "user")
+                      .groupBy("user").agg(F.collect_list((F.col("place") - (start + 1)).cast("int")).alias("barred")))
+            listed = left.repartition(tasks, "user").join(places, "user", "left")
+        improved = stored(listed.mapInPandas(improve, schema), "top-products")
         after = placed.where(F.col("place") == start + part_items + 1).select("length").first()
         if not after:
             done.append(improved)

@@ -42,6 +42,20 @@ def test_share_of_scored_items_falls_as_the_catalogue_grows(spark):
     assert large < small / 2
 
 
+@pytest.mark.parametrize("block_items, part_values", [(8, 300), (512, 1 << 20)])
+def test_barred_items_stay_off_the_lists(spark, block_items, part_values):
+    rng = np.random.default_rng(6)
+    items, users = rng.normal(size=(200, 4)) * rng.pareto(1.5, size=(200, 1)), rng.normal(size=(30, 4))
+    barred = {(u, i) for u in range(30) for i in range(200) if rng.random() < (0.97 if u == 0 else 0.3 if u < 20 else 0)}
+    table = spark.createDataFrame(sorted(barred), "user long, item int")
+    got = top_products(vectors(spark, users), vectors(spark, items), 12, block_items, part_values, table).collect()
+    everything = plain(users, items, 200)
+    assert {row.user: [song.item for song in row.best] for row in got} == {
+        u: [i for i in order if (u, i) not in barred][:12] for u, order in everything.items()}
+    if block_items < 100:
+        assert sum(row.scored for row in got) < 0.7 * 30 * 200
+
+
 def test_few_and_no_items(spark):
     users = vectors(spark, np.ones((2, 3)))
     assert [len(row.best) for row in top_products(users, vectors(spark, np.ones((4, 3)))).collect()] == [4, 4]
