@@ -1,8 +1,9 @@
 """Keep a stored ratings table current as play-file deliveries land.
 
-The store is a sequence of applied batches. A batch re-rates the listeners
-that have new lines, and only those: it holds all their rows, and replaces
-those of earlier batches. The last thing a batch writes is one small file that
+The store is a sequence of applied batches. A batch holds its new lines and, for
+listeners whose maximum it changed, their earlier lines rated anew; these replace what
+earlier batches hold of them. So a listener's current rows are those written since the
+batch that last changed their maximum. The last thing a batch writes is one small file that
 names it with the deliveries it applied. A batch that stopped before that
 doesn't count, and its deliveries are applied again; nothing stored is ever
 moved or overwritten. Deliveries, not days, are recorded, so one that lands
@@ -16,13 +17,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.ratings import normalize_ratings
+from ..operators.ratings import rating_of, user_max_plays
 from ..session import path_exists, run_folder, stored
 from ..sources import play_log as P
 from ..sources import tables
 
 RATING_COLUMNS = ["file_name", "line_no", "user_id", "item_id", "plays", "rating"]
 DELIVERY = ["file_name", "arrived_at"]
+LINE_KEY = ["file_name", "line_no"]
+
+
+def normalize_ratings(plays: DataFrame) -> DataFrame:
+    """Ratings of plays that have their listener's ``max_plays`` beside them."""
+    return plays.withColumn("rating", rating_of("plays", "max_plays")).select(*RATING_COLUMNS)
 
 
 class RatingsStore:
@@ -43,38 +50,69 @@ class RatingsStore:
     def waiting(self, play_log: DataFrame) -> DataFrame:
         """Rows of training deliveries not applied yet."""
         rows = P.in_split(play_log, P.TRAIN)
-        return rows.join(self._applied(play_log.sparkSession).select(*DELIVERY), DELIVERY, "left_anti")
+        # There are far fewer deliveries than lines, so the lines stay where they are.
+        return rows.join(F.broadcast(self._applied(play_log.sparkSession).select(*DELIVERY)), DELIVERY, "left_anti")
+
+    def _written(self, spark: SparkSession) -> DataFrame | None:
+        """All rows of all batches, replaced ones included, with their batch."""
+        folders = [f"{folder}/ratings" for _, folder in self._batches(spark)]
+        return spark.read.parquet(*folders).select(*RATING_COLUMNS, "batch") if folders else None
+
+    def _maxima(self, spark: SparkSession) -> DataFrame:
+        """Each listener's maximum and the batch since which their rows are current: user_id, old_max, since."""
+        folders = [f"{folder}/listeners" for _, folder in self._batches(spark)]
+        return spark.read.parquet(*folders).groupBy("user_id").agg(F.max("max_plays").alias("old_max"), F.max("batch").alias("since"))
 
     def ratings(self, spark: SparkSession) -> DataFrame:
         """Every applied good line with its current rating."""
-        rows = spark.createDataFrame([], "file_name string, line_no bigint, user_id string, item_id string, "
-                                         "plays double, rating double, batch int")
-        listeners = spark.createDataFrame([], "user_id string, batch int")
-        for number, folder in self._batches(spark):
-            batch = F.lit(number).alias("batch")
-            rows = rows.union(spark.read.parquet(f"{folder}/ratings").select(*RATING_COLUMNS, batch))
-            listeners = listeners.union(spark.read.parquet(f"{folder}/listeners").select("user_id", batch))
-        latest = stored(listeners.groupBy("user_id").agg(F.max("batch").alias("batch")), "latest-batches")
-        return rows.join(latest, ["user_id", "batch"]).select(*RATING_COLUMNS)
+        rows = self._written(spark)
+        if rows is None:
+            return spark.createDataFrame([], "file_name string, line_no bigint, user_id string, item_id string, "
+                                             "plays double, rating double")
+        since = stored(self._maxima(spark).select("user_id", "since"), "current-since")
+        return rows.join(since, "user_id").where("batch >= since").select(*RATING_COLUMNS)
+
+    def _new_lines(self, rows: DataFrame, written: DataFrame | None) -> DataFrame:
+        """Good plays of ``rows`` that no earlier batch has. Only lines of files delivered before are compared."""
+        lines = stored(P.good_plays(rows, P.TRAIN), "delivered-plays")
+        if written is None:
+            return lines
+        again = stored(self._applied(rows.sparkSession).select("file_name").distinct()
+                       .join(rows.select("file_name").distinct(), "file_name", "left_semi"), "files-sent-again")
+        if again.isEmpty():
+            return lines
+        again = F.broadcast(again)
+        known = written.select(*LINE_KEY).join(again, "file_name", "left_semi")
+        added = lines.join(again, "file_name", "left_semi").join(known, LINE_KEY, "left_anti")
+        return lines.join(again, "file_name", "left_anti").unionByName(stored(added, "added-plays"))
 
     def apply(self, rows: DataFrame) -> None:
         """Apply one batch: play_log rows of whole deliveries."""
         spark = rows.sparkSession
-        current = self.ratings(spark).drop("rating")
-        lines = P.good_plays(rows, P.TRAIN).join(current.select("file_name", "line_no"), ["file_name", "line_no"],
-                                                 "left_anti")
-        lines = stored(lines, "new-plays")
+        number = 1 + (self._applied(spark).agg(F.max("batch")).first()[0] or 0)
+        batch = F.lit(number).alias("batch")
+        written = self._written(spark)
+        lines = self._new_lines(rows, written)
         folder = None
         if not lines.isEmpty():
             folder = f"{self.path}/batches/{run_folder(spark, 'batch').rsplit('/', 1)[1]}"
-            lines.select("user_id").distinct().write.parquet(f"{folder}/listeners")
-            changed = spark.read.parquet(f"{folder}/listeners")
-            plays = current.join(changed, "user_id", "left_semi").unionByName(lines)
-            normalize_ratings(plays).select(*RATING_COLUMNS).write.parquet(f"{folder}/ratings")
-        number = 1 + (self._applied(spark).agg(F.max("batch")).first()[0] or 0)
+            maxima = user_max_plays(lines).select("user_id", "max_plays")
+            if written is None:
+                maxima = maxima.withColumns({"old_max": F.lit(None).cast("double"), "since": F.lit(None).cast("int")})
+            else:
+                maxima = maxima.join(self._maxima(spark), "user_id", "left")
+            maxima = stored(maxima.withColumn("max_plays", F.greatest("max_plays", "old_max")), "listener-maxima")
+            changed = maxima.where("old_max is null or max_plays > old_max")
+            changed.select("user_id", "max_plays", batch).write.parquet(f"{folder}/listeners")
+            plays = lines.join(maxima.select("user_id", "max_plays"), "user_id")
+            if written is not None:
+                risen = changed.where("since is not null").select("user_id", "since", "max_plays")
+                earlier = written.join(risen, "user_id").where("batch >= since")
+                plays = plays.unionByName(earlier.select(*plays.columns))
+            normalize_ratings(plays).withColumn("batch", batch).write.parquet(f"{folder}/ratings")
         # One file, so that the batch is applied either as a whole or not at all.
         (rows.select(*DELIVERY).distinct()
-         .select(*DELIVERY, F.lit(number).alias("batch"), F.lit(folder).cast("string").alias("folder"))
+         .select(*DELIVERY, batch, F.lit(folder).cast("string").alias("folder"))
          .coalesce(1).write.mode("append").parquet(f"{self.path}/applied"))
 
 

@@ -107,6 +107,25 @@ def test_store_takes_later_deliveries_of_a_day_and_survives_a_stop(spark, monkey
         ("u", 2.0, 2.5), ("u", 8.0, 10.0), ("v", 5.0, 10.0)}
 
 
+def test_store_rewrites_only_listeners_whose_maximum_rose(spark):
+    def delivery(day, lines):
+        at = dt.datetime(2026, 1, day + 1, tzinfo=dt.timezone.utc)
+        return spark.createDataFrame([(f"train/2026-01-0{day}/a.txt", i, at, line) for i, line in enumerate(lines)],
+                                     "file_name string, line_no bigint, arrived_at timestamp, line string")
+
+    store = incremental.RatingsStore(tempfile.mkdtemp(prefix="encore-store-"))
+    log = delivery(5, ["u\ts\t4", "u\tt\t2", "v\ts\t5"])
+    for day, lines in ((6, ["u\tr\t1", "v\tr\t10"]), (7, ["u\tq\t8", "v\tq\t1"])):
+        incremental.refresh(spark, log, store)
+        log = log.unionByName(delivery(day, lines))
+    incremental.refresh(spark, log, store)
+    written = spark.read.parquet(f"{store.path}/batches/*/ratings")
+    # 3 lines, then 2 new and v's earlier one, then 2 new and u's three earlier ones.
+    assert written.count() == 3 + 3 + 5
+    assert sorted((r["user_id"], r["item_id"], r["rating"]) for r in store.ratings(spark).collect()) == [
+        ("u", "q", 10.0), ("u", "r", 1.25), ("u", "s", 5.0), ("u", "t", 2.5), ("v", "q", 1.0), ("v", "r", 10.0), ("v", "s", 5.0)]
+
+
 def test_als_sweeps_reduce_error(spark):
     import numpy as np
     rnd = np.random.default_rng(5)
