@@ -6,7 +6,8 @@ Every listener u has an offset b and every song i an offset c. Together they min
 
 Given the songs' offsets, each listener's follows directly. That leaves one linear system in the
 songs' offsets, which conjugate gradients solve: a step sends one number per song to its
-listeners and one per listener back. Plays of a pair are added up first.
+listeners and one per listener back. Ids are whole numbers meanwhile, because every step sends them
+along with each pair. Plays of a pair are added up first.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stored
+from .ids import build_dictionary, encode_pairs, ids_by_kind
 
 
 def _sums(pairs: DataFrame, values: DataFrame, sender: str, receiver: str) -> DataFrame:
@@ -39,7 +41,9 @@ def adjusted_ratings(ratings: DataFrame, shrinkage: float = 5.0, tolerance: floa
     row of the system, the diagonal exceeds the other entries' sum by ``shrinkage`` or more, so the
     largest error is at most the largest residual divided by it.
     """
-    pairs = stored(ratings.where(F.col("rating").isNotNull()).groupBy("user_id", "item_id")
+    rated = stored(ratings.where(F.col("rating").isNotNull()).select("user_id", "item_id", "rating"), "rated")
+    names = stored(build_dictionary(ids_by_kind(rated, {"user": "user_id", "item": "item_id"})), "names")
+    pairs = stored(encode_pairs(rated, names).groupBy(F.col("user_key").alias("user_id"), F.col("item_key").alias("item_id"))
                    .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")), "pairs")
     mean = pairs.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0
     users = _totals(pairs, "user_id", mean, shrinkage, "listeners")
@@ -72,7 +76,8 @@ def adjusted_ratings(ratings: DataFrame, shrinkage: float = 5.0, tolerance: floa
         "value", (F.col("excess") - F.col("received")) / F.col("weight"))
 
     def rows(side: str, table: DataFrame) -> DataFrame:
-        return table.select(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id"), "n_ratings", "mean_rating",
-                            (mean + F.col("value")).alias("adjusted_rating"))
+        ids = names.where(F.col("kind") == side).select("id", F.col("key").alias(f"{side}_id"))
+        return table.join(ids, f"{side}_id").select(F.lit(side).alias("side"), "id", "n_ratings", "mean_rating",
+                                                    (mean + F.col("value")).alias("adjusted_rating"))
 
     return rows("item", items.join(songs, "item_id")).unionByName(rows("user", listeners))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from encore.operators import rating_offsets
 from encore.operators.rating_offsets import adjusted_ratings
 
 SCHEMA = "user_id string, item_id string, rating double"
@@ -41,3 +42,16 @@ def test_equal_ratings_and_no_ratings(spark):
     same = adjusted_ratings(spark.createDataFrame([("u", "s", 4.0), ("v", "s", 4.0)], SCHEMA)).collect()
     assert [r["adjusted_rating"] for r in same] == [4.0] * 3
     assert adjusted_ratings(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_steps_send_whole_numbers_for_ids(spark, monkeypatch):
+    kinds, sums = set(), rating_offsets._sums
+
+    def watched(pairs, *others):
+        kinds.update(dict(pairs.dtypes)[side] for side in ("user_id", "item_id"))
+        return sums(pairs, *others)
+
+    monkeypatch.setattr(rating_offsets, "_sums", watched)
+    out = adjusted_ratings(spark.createDataFrame([("u", "s", 10.0), ("u", "t", 5.0), ("v", "s", 10.0)], SCHEMA))
+    assert {(r["side"], r["id"]) for r in out.collect()} == {("user", "u"), ("user", "v"), ("item", "s"), ("item", "t")}
+    assert kinds == {"int"}
