@@ -45,6 +45,21 @@ def test_roundtrip_predicts_exactly_the_same(spark, small_dir):
     assert out and all(r["before"] == r["after"] for r in out)
 
 
+def test_roundtrip_prepares_the_ratings_once(spark, tmp_path, monkeypatch):
+    rows = [(f"{split}/2026-01-05/a.txt", i, f"u{i % 3} s{i % 4} {i + 1}") for split in ("train", "test") for i in range(12)]
+    (spark.createDataFrame(rows, "file_name string, line_no long, line string").withColumn("arrived_at", F.current_timestamp())
+     .write.parquet(f"{tmp_path}/play_log.parquet"))
+    read, fit = [], CF.fit_als
+
+    def watched(ratings, *args, **options):
+        read.append(set(ratings.inputFiles()))
+        return fit(ratings, *args, **options)
+
+    monkeypatch.setattr(CF, "fit_als", watched)
+    assert collaborative.als_model_roundtrip(spark, str(tmp_path)).count() == 12
+    assert read[0] == read[1] and all("keyed-ratings" in file for file in read[0])
+
+
 def test_recommendations_are_ordered_and_distinct(spark, small_dir):
     recs = collaborative.recommend_top_songs(spark, small_dir).collect()
     by_user = {}
